@@ -30,3 +30,13 @@ def pct_one_decimal(part: Column, whole: Column) -> Column:
     b = F.lit(2) * n
     whole_tenths = ((a - F.pmod(a, b)) / b).cast("long")
     return (whole_tenths / F.lit(10.0)).cast("double")
+
+
+def one_decimal(x: Column) -> Column:
+    """A double as text with one decimal, rounded like Python's ``f"{x:.1f}"``.
+
+    ``format_string('%.1f')`` rounds the shortest decimal text half up (0.25
+    gives 0.3); ``format_number`` rounds the exact binary value half to even,
+    as Python does (0.25 gives 0.2, -0.01 gives -0.0).
+    """
+    return F.regexp_replace(F.format_number(x, 1), ",", "")

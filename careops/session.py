@@ -9,6 +9,7 @@ re-reads a finished stage instead of recomputing the whole lineage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +21,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The folder must be visible to every executor (HDFS, object storage, a
-    shared mount). It is configured by whoever starts the session.
+    shared mount), so on a cluster it is configured by whoever starts the
+    session. Only a single-machine session (``local[...]`` master) without one
+    gets a fresh temporary folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; start the session with a shared checkpoint folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; start the session with a shared checkpoint folder"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="careops-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

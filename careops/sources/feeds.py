@@ -107,14 +107,14 @@ class Feeds:
         return Feeds(**d)
 
 
-def _table_path(root: str, name: str) -> str:
+def table_path(root: str, name: str) -> str:
     path = os.path.join(root, f"{name}.parquet")
     return path if "://" in root or os.path.exists(path) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """Read ``{root}/{name}.parquet`` (or ``{root}/{name}``) with an explicit schema."""
-    return spark.read.schema(schema).parquet(_table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def read_feeds(spark: SparkSession, root: str) -> Feeds:
