@@ -29,10 +29,17 @@ def export_json(report: DataFrame, path: str) -> None:
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an exported CSV folder back with the report's declared schema."""
+    """Read an exported CSV folder back with the report's declared schema.
+
+    An unquoted empty field is null and a quoted empty field ("") is '': the
+    null marker is set to a character that never occurs in exported text, so
+    the two stay apart (by default both read as null).
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
