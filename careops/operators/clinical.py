@@ -76,10 +76,10 @@ def _visit_order(visits: DataFrame, feed_count: int) -> DataFrame:
     return feed.unionByName(slots)
 
 
-def derive_prescriptions(visits: DataFrame, doctors: DataFrame, as_of) -> DataFrame:
+def derive_prescriptions(visits: DataFrame, as_of) -> DataFrame:
     """Synthetic prescriptions for a hash-chosen 63% of feed visits and slots.
 
-    ``visits`` carry ``_part`` (0 feed, 1 slot) and ``_ord``. Kept: Completed,
+    ``visits`` carry ``_part`` (0 feed, 1 slot), ``_ord`` and ``_spec``. Kept: Completed,
     Confirmed or Scheduled visits with ``H('rx:'+id,100) <= 62``. The drug is
     drawn from the specialty's pool; dose, frequency and duration are hashed.
     """
@@ -88,8 +88,7 @@ def derive_prescriptions(visits: DataFrame, doctors: DataFrame, as_of) -> DataFr
         F.col("AppointmentStatus").isin("Completed", "Confirmed", "Scheduled")
         & (hash_bucket(hash_key("rx:", aid), 100) <= 62)
     )
-    chosen = chosen.join(doctors.select("DoctorID", "Specialization"), "DoctorID")
-    pool = drug_pool("Specialization")
+    pool = drug_pool("_spec")
     duration = F.lit(7) + hash_bucket(hash_key("duration:", aid), 24)
     as_of_d = F.lit(str(as_of)).cast("date")
     rx = chosen.select(
@@ -112,7 +111,7 @@ def derive_prescriptions(visits: DataFrame, doctors: DataFrame, as_of) -> DataFr
     return rx.select(*PRESCRIPTION_COLUMNS)
 
 
-def derive_lab_results(visits: DataFrame, doctors: DataFrame, lab_tests: DataFrame, as_of) -> DataFrame:
+def derive_lab_results(visits: DataFrame, lab_tests: DataFrame, as_of) -> DataFrame:
     """Synthetic lab results for a hash-chosen 59% of completed past feed visits.
 
     The test comes from the specialty's panel (one of two positions), the flag
@@ -128,9 +127,9 @@ def derive_lab_results(visits: DataFrame, doctors: DataFrame, lab_tests: DataFra
         & (F.col("AppointmentDate") <= as_of_d)
         & (hash_bucket(hash_key("lab:", aid), 100) <= 58)
     )
-    chosen = chosen.join(doctors.select("DoctorID", "Specialization"), "DoctorID").select(
+    chosen = chosen.select(
         "_ord", "AppointmentID", "PatientID", "FacilityID", "AppointmentDate", "AppointmentTime",
-        lab_panel("Specialization").alias("panel"),
+        lab_panel("_spec").alias("panel"),
         hash_bucket(hash_key("lab-template:", aid), 2).alias("position"),
     )
     tests = lab_tests.select("panel", "position", "test_name", "category", "unit", "low", "high")

@@ -59,28 +59,38 @@ NULLABLE = {
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per rule (``pk:T``, ``fk:T.C``, ``nn:T.C``) with its violation count.
 
-    Each table is scanned once for its key and null counts (one aggregate); each
-    foreign key is a left-anti join against the parent key.
+    Each table is aggregated once by its key, which yields both the duplicate
+    and null counts; the foreign keys pointing at one parent are checked
+    together with a single left-anti join against that parent's keys.
     """
+    spark = next(iter(tables.values())).sparkSession
     parts: list[DataFrame] = []
     for t, pk in PRIMARY_KEYS.items():
         df = tables[t]
-        per_key = df.groupBy(pk).agg(F.count(F.lit(1)).alias("_n"))
-        dup = per_key.select(
-            F.lit(f"pk:{t}").alias("rule"),
-            F.when(F.col(pk).isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(F.lit(0)).alias("_v"),
-        )
-        parts.append(dup.groupBy("rule").agg(F.sum("_v").alias("violations")))
         nn_cols = [c for c in df.columns if (t, c) not in NULLABLE]
-        nn = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nn_cols])
-        stack = ", ".join(f"'nn:{t}.{c}', `{c}`" for c in nn_cols)
-        parts.append(nn.selectExpr(f"stack({len(nn_cols)}, {stack}) as (rule, violations)"))
+        per_key = df.groupBy(F.col(pk).alias("_k")).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_nn{i}") for i, c in enumerate(nn_cols)]
+        )
+        summary = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col("_k").isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(0)), F.lit(0)).alias("_pk"),
+            *[F.coalesce(F.sum(f"_nn{i}"), F.lit(0)).alias(f"_nn{i}") for i in range(len(nn_cols))],
+        )
+        pairs = [f"'pk:{t}', `_pk`"] + [f"'nn:{t}.{c}', `_nn{i}`" for i, c in enumerate(nn_cols)]
+        parts.append(summary.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) as (rule, violations)"))
+    by_parent: dict[str, list[tuple[str, str]]] = {}
     for child, col, parent in FOREIGN_KEYS:
-        pk = PRIMARY_KEYS[parent]
-        refs = tables[child].where(F.col(col).isNotNull()).select(F.col(col).alias("_k"))
-        keys = tables[parent].select(F.col(pk).alias("_k"))
-        orphans = refs.join(keys, "_k", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(orphans.select(F.lit(f"fk:{child}.{col}").alias("rule"), "violations"))
+        by_parent.setdefault(parent, []).append((child, col))
+    for parent, links in by_parent.items():
+        refs = None
+        for child, col in links:
+            r = tables[child].where(F.col(col).isNotNull()).select(
+                F.lit(f"fk:{child}.{col}").alias("rule"), F.col(col).cast(tables[parent].schema[PRIMARY_KEYS[parent]].dataType).alias("_k")
+            )
+            refs = r if refs is None else refs.unionByName(r)
+        keys = tables[parent].select(F.col(PRIMARY_KEYS[parent]).alias("_k")).distinct()
+        orphans = refs.join(keys, "_k", "left_anti").groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
+        names = spark.createDataFrame([(f"fk:{c}.{k}",) for c, k in links], "rule string")
+        parts.append(names.join(orphans, "rule", "left"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

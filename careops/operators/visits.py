@@ -50,8 +50,9 @@ def visit_status(appointment_id, visit_date, as_of) -> F.Column:
 def conform_visits(appointment_feed: DataFrame, doctors: DataFrame, as_of) -> DataFrame:
     """Feed visits: the first row per appointment id, classified by the doctor's specialty.
 
-    Output: warehouse columns plus ``_part`` = 0 and ``_ord`` = first src_ord
-    (insertion order) used by later stages.
+    Output: warehouse columns plus ``_part`` = 0, ``_ord`` = first src_ord
+    (insertion order) and ``_spec`` (the doctor's specialty), so later stages
+    need not join visits to doctors again.
     """
     first = first_per_key(
         appointment_feed, "appointment_id", "src_ord", ["visit_date", "visit_time", "patient_id", "doctor_id"]
@@ -71,6 +72,7 @@ def conform_visits(appointment_feed: DataFrame, doctors: DataFrame, as_of) -> Da
         encounter_channel("Specialization").alias("EncounterChannel"),
         F.lit(0).alias("_part"),
         F.col("src_ord").alias("_ord"),
+        F.col("Specialization").alias("_spec"),
     )
 
 
@@ -117,6 +119,7 @@ def schedule_slots(
         F.lit(CHANNEL_DEFAULT).alias("EncounterChannel"),
         F.lit(1).alias("_part"),
         o.cast("long").alias("_ord"),
+        F.col("Specialization").alias("_spec"),
     )
 
 

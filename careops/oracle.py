@@ -634,3 +634,159 @@ ORACLE_SQL: dict[str, str] = {
         UNION ALL SELECT 'procedure_feed', src_ord, 'unknown_visit' FROM procedure_feed
           WHERE appointment_id NOT IN (SELECT appointment_id FROM appointment_feed WHERE appointment_id IS NOT NULL)""",
 }
+
+
+_REQUIRED = [
+    "first_name", "last_name", "facility_id", "specialty", "appointment_date",
+    "appointment_time", "visit_type", "status", "insurance_id",
+]
+
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR {strip(c)} = '')"
+
+
+def _optional(c: str, default: str, blank_means_default: bool) -> str:
+    absent = f"{c} IS NULL OR {c} = ''" + (f" OR {_blank(c)}" if blank_means_default else "")
+    return f"CASE WHEN {absent} THEN {_q(default)} ELSE {strip(c)} END"
+
+
+def _real_date(t: str) -> str:
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END"
+
+
+INTAKE_CTES = f"""
+req AS (
+  SELECT *, {', '.join(f'{_blank(c)} AS b_{c}' for c in _REQUIRED + ['bill_amount', 'medication_id', 'date_of_birth', 'email'])},
+         {strip('facility_id')} AS fac_t, {strip('insurance_id')} AS ins_t, {strip('bill_amount')} AS bill_t,
+         {strip('medication_id')} AS med_t, {strip('appointment_date')} AS date_t, {strip('appointment_time')} AS time_t,
+         {strip('date_of_birth')} AS dob_t
+  FROM encounter_requests
+),
+checked AS (
+  SELECT *,
+    ({' OR '.join(f'b_{c}' for c in _REQUIRED)}) AS any_missing,
+    concat_ws(', ', {', '.join(f"CASE WHEN b_{c} THEN '{c}' END" for c in _REQUIRED)}) AS missing_list,
+    (NOT regexp_full_match(fac_t, '[+-]?[0-9]+') OR NOT regexp_full_match(ins_t, '[+-]?[0-9]+')
+     OR (NOT b_bill_amount AND NOT regexp_full_match(bill_t, '[+-]?[0-9]+'))
+     OR (NOT b_medication_id AND NOT regexp_full_match(med_t, '[+-]?[0-9]+'))) AS bad_int,
+    coalesce(TRY_CAST(ins_t AS BIGINT) IN (SELECT plan_id FROM plan_dim), false) AS plan_ok,
+    (coalesce(TRY_CAST(fac_t AS BIGINT) IN (SELECT facility_id FROM facility_dim), false)
+     AND (b_medication_id OR coalesce(TRY_CAST(med_t AS BIGINT) IN (SELECT medication_id FROM medication_dim), false))
+     AND {_real_date('date_t')} IS NOT NULL
+     AND (b_date_of_birth OR {_real_date('dob_t')} IS NOT NULL)
+     AND coalesce(regexp_full_match(time_t, '([01][0-9]|2[0-3]):[0-5][0-9]'), false)) AS values_ok
+  FROM req
+),
+reasons AS (
+  SELECT *, CASE WHEN any_missing THEN 'missing' WHEN bad_int THEN 'bad_integer' WHEN NOT plan_ok THEN 'bad_plan'
+                 WHEN NOT values_ok THEN 'bad_value' END AS reason
+  FROM checked
+),
+validation AS (
+  SELECT src_ord, reason IS NULL AS accepted, reason, CASE WHEN any_missing THEN missing_list END AS missing_fields,
+         CASE WHEN reason IS NULL THEN 'Encounter accepted'
+              WHEN reason = 'missing' THEN 'Missing required fields: ' || missing_list
+              WHEN reason = 'bad_integer' THEN 'Facility, plan, amount and drug must be whole numbers'
+              WHEN reason = 'bad_plan' THEN 'Unknown insurance plan'
+              ELSE 'Unknown facility or drug, or an invalid date or time' END AS message
+  FROM reasons
+),
+acc AS (
+  SELECT src_ord, row_number() OVER (ORDER BY src_ord) AS r,
+         {strip('first_name')} AS first_name, {strip('last_name')} AS last_name, CAST(fac_t AS BIGINT) AS facility_id,
+         {strip('specialty')} AS specialty, {_real_date('date_t')} AS appointment_date, time_t AS appointment_time,
+         {strip('visit_type')} AS visit_type, {strip('status')} AS status, CAST(ins_t AS BIGINT) AS insurance_id,
+         CASE WHEN b_email THEN lower({strip('first_name')} || '.' || {strip('last_name')} || '@demo.local')
+              ELSE {strip('email')} END AS email,
+         CASE WHEN b_date_of_birth THEN DATE '1989-01-15' ELSE {_real_date('dob_t')} END AS date_of_birth,
+         {_optional('sex', 'Female', False)} AS sex, {_optional('city', 'San Francisco', False)} AS city,
+         {_optional('state_code', 'CA', True)} AS state_code,
+         {_optional('procedure_name', 'Clinical follow-up', False)} AS procedure_name,
+         CASE WHEN b_bill_amount THEN 0 ELSE CAST(bill_t AS BIGINT) END AS bill_amount,
+         CASE WHEN b_medication_id THEN NULL ELSE CAST(med_t AS BIGINT) END AS medication_id,
+         {_optional('lab_flag', 'None', False)} AS lab_flag,
+         {_optional('lab_test_name', 'Basic Metabolic Panel', False)} AS lab_test_name
+  FROM reasons WHERE reason IS NULL
+),
+maxima AS (
+  SELECT (SELECT coalesce(max(PatientID), 0) FROM Patients) AS pat, (SELECT coalesce(max(CoverageID), 0) FROM PatientCoverage) AS cov,
+         (SELECT coalesce(max(AppointmentID), 0) FROM Appointments) AS appt,
+         (SELECT coalesce(max(ProcedureRecordID), 0) FROM MedicalProcedures) AS proc,
+         (SELECT coalesce(max(PrescriptionID), 0) FROM Prescriptions) AS rx, (SELECT coalesce(max(LabResultID), 0) FROM LabResults) AS lab,
+         (SELECT coalesce(max(LineItemID), 0) FROM InvoiceLineItems) AS line, (SELECT coalesce(max(DoctorID), 0) FROM Doctors) AS doc,
+         (SELECT count(*) FROM Invoices WHERE starts_with(InvoiceID, 'demo-')) AS demo
+),
+staffed AS (
+  SELECT Specialization, FacilityID, first(DoctorID ORDER BY DoctorName, DoctorID) AS existing FROM Doctors GROUP BY 1, 2
+),
+acc_doc AS (
+  SELECT a.*, s.existing FROM acc a LEFT JOIN staffed s ON s.Specialization = a.specialty AND s.FacilityID = a.facility_id
+),
+creators AS (
+  SELECT specialty, facility_id, creator, (SELECT doc FROM maxima) + row_number() OVER (ORDER BY creator) AS new_id
+  FROM (SELECT specialty, facility_id, min(src_ord) AS creator FROM acc_doc WHERE existing IS NULL GROUP BY 1, 2)
+),
+accepted AS (
+  SELECT a.*, coalesce(a.existing, c.new_id) AS DoctorID, (a.existing IS NULL AND a.src_ord = c.creator) AS created,
+         m.pat + a.r AS PatientID, m.cov + a.r AS CoverageID, m.appt + a.r AS AppointmentID, m.proc + a.r AS ProcedureRecordID
+  FROM acc_doc a LEFT JOIN creators c ON c.specialty = a.specialty AND c.facility_id = a.facility_id CROSS JOIN maxima m
+)
+"""
+
+
+def _intake(select: str) -> str:
+    return "WITH " + WAREHOUSE_CTES + "," + INTAKE_CTES + select
+
+
+ORACLE_SQL.update({
+    "encounter_validation": "WITH " + INTAKE_CTES.split("acc AS (")[0].rstrip().rstrip(",") + " SELECT * FROM validation",
+    "intake_doctor_resolution": _intake("SELECT src_ord, DoctorID, created FROM accepted"),
+    "intake_new_patients": _intake(
+        f"""SELECT src_ord, PatientID, first_name AS FirstName, last_name AS LastName, email AS Email,
+                   date_of_birth AS DateOfBirth, sex AS Sex, city AS City, state_code AS StateCode, CoverageID,
+                   insurance_id AS InsuranceID, printf('MBR-%06d', PatientID) AS MemberNumber,
+                   'GRP-' || CAST(1000 + PatientID AS VARCHAR) AS GroupNumber, {AS_OF} AS EffectiveDate,
+                   'Active' AS CoverageStatus FROM accepted"""
+    ),
+    "intake_visits_and_procedures": _intake(
+        f"""SELECT src_ord, AppointmentID, appointment_date AS AppointmentDate, appointment_time AS AppointmentTime,
+                   PatientID, DoctorID, facility_id AS FacilityID, visit_type AS VisitType, status AS AppointmentStatus,
+                   {CH('specialty')} AS EncounterChannel, ProcedureRecordID, procedure_name AS ProcedureName,
+                   {FAM('procedure_name')} AS ProcedureFamily, {ACU('procedure_name')} AS AcuityLevel FROM accepted"""
+    ),
+    "intake_prescriptions": _intake(
+        f"""SELECT (SELECT rx FROM maxima) + row_number() OVER (ORDER BY src_ord) AS PrescriptionID, src_ord, AppointmentID,
+                   PatientID, DoctorID, medication_id AS MedicationID, '10 mg' AS Dosage, 'Daily' AS Frequency,
+                   CAST(30 AS BIGINT) AS DurationDays, appointment_date AS StartDate,
+                   CAST(appointment_date + 30 AS DATE) AS EndDate,
+                   CASE WHEN appointment_date >= {AS_OF} THEN 'Planned' ELSE 'Active' END AS PrescriptionStatus
+            FROM accepted WHERE medication_id IS NOT NULL"""
+    ),
+    "intake_labs": _intake(
+        """SELECT (SELECT lab FROM maxima) + row_number() OVER (ORDER BY src_ord) AS LabResultID, src_ord, AppointmentID,
+                  PatientID, facility_id AS FacilityID, lab_test_name AS TestName, 'Chemistry' AS Category,
+                  CASE WHEN lab_flag = 'Critical' THEN CAST(145.0 AS DOUBLE) ELSE CAST(118.0 AS DOUBLE) END AS ResultValue,
+                  'mg/dL' AS Unit, '70-110 mg/dL' AS ReferenceRange, lab_flag AS ResultFlag,
+                  CAST(strptime(CAST(appointment_date AS VARCHAR) || ' ' || appointment_time, '%Y-%m-%d %H:%M') AS TIMESTAMP) AS CollectedAt,
+                  'Final' AS ResultStatus
+           FROM accepted WHERE lab_flag NOT IN ('', 'None')"""
+    ),
+    "intake_invoices": _intake(
+        f"""SELECT printf('demo-%06d', (SELECT demo FROM maxima) + b) AS InvoiceID, src_ord, AppointmentID, PatientID,
+                   insurance_id AS InsuranceID, facility_id AS FacilityID,
+                   CASE WHEN appointment_date >= {AS_OF} THEN 'Pre-bill review' ELSE 'Pending payer' END AS BillingStatus,
+                   bill_amount AS TotalCharge, covered AS InsuranceCovered, bill_amount - covered AS PatientResponsibility,
+                   CASE WHEN appointment_date >= {AS_OF} THEN appointment_date ELSE CAST(appointment_date + 2 AS DATE) END AS IssuedAt,
+                   CAST(NULL AS DATE) AS PaidAt, (SELECT line FROM maxima) + b AS LineItemID
+            FROM (SELECT a.*, row_number() OVER (ORDER BY src_ord) AS b,
+                         CAST(round_even(CAST(a.bill_amount AS DOUBLE) * p.coverage_rate, 0) AS BIGINT) AS covered
+                  FROM accepted a LEFT JOIN plan_dim p ON p.plan_id = a.insurance_id WHERE a.bill_amount > 0)"""
+    ),
+    "encounter_intake_batch": _intake(
+        """SELECT v.src_ord, v.accepted AS success, a.PatientID AS patientId,
+                  CASE WHEN v.accepted THEN a.first_name || ' ' || a.last_name END AS patientName,
+                  a.AppointmentID AS appointmentId, v.message
+           FROM validation v LEFT JOIN accepted a USING (src_ord)"""
+    ),
+})

@@ -13,26 +13,24 @@ from pyspark.sql import functions as F
 Tables = dict[str, DataFrame]
 
 
-def approx_distinct_patients_by_specialty(wh: Tables, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_patients_by_specialty(wh: Tables, lg_config_k: int = 14) -> DataFrame:
     """Exact visit count and estimated distinct patients per doctor specialty.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps every
-    estimate well inside 5% of the exact count.
+    Each doctor's visits are summarised into a HyperLogLog sketch (built
+    per partition and merged), the small per-doctor table meets the doctor
+    list, and sketches are unioned per specialty. ``lg_config_k`` = 14 gives
+    about 0.8% relative error, well inside 5%.
     """
     per_doc = wh["Appointments"].groupBy("DoctorID").agg(
         F.count(F.lit(1)).alias("_n"),
+        F.hll_sketch_agg("PatientID", lg_config_k).alias("_sketch"),
     )
     docs = wh["Doctors"].select("DoctorID", "Specialization")
-    visits = per_doc.join(docs, "DoctorID").groupBy("Specialization").agg(F.sum("_n").cast("long").alias("visits"))
-    hll = (
-        wh["Appointments"].select("DoctorID", "PatientID")
-        .join(docs, "DoctorID")
-        .groupBy("Specialization")
-        .agg(F.approx_count_distinct("PatientID", rsd).cast("double").alias("approx_patients"))
+    per_spec = per_doc.join(docs, "DoctorID").groupBy("Specialization").agg(
+        F.sum("_n").cast("long").alias("visits"),
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).cast("double").alias("approx_patients"),
     )
-    return visits.join(hll, "Specialization").select(
-        F.col("Specialization").alias("specialty"), "visits", "approx_patients"
-    ).orderBy("specialty")
+    return per_spec.select(F.col("Specialization").alias("specialty"), "visits", "approx_patients").orderBy("specialty")
 
 
 def invoice_charge_quantiles(wh: Tables, accuracy: int = 10000) -> DataFrame:

@@ -113,8 +113,8 @@ def build_warehouse(feeds: Feeds, as_of: str | dt.date = DEFAULT_AS_OF, stage_ro
 
     appointments = visits.select(*APPOINTMENT_COLUMNS).unionByName(backfills.select(*APPOINTMENT_COLUMNS))
     procedures = feed_procs.unionByName(back_procs).select(*PROCEDURE_COLUMNS)
-    rx = stage(derive_prescriptions(visits, doctors, as_of), "prescriptions")
-    labs = stage(derive_lab_results(feed_visits, doctors, feeds.lab_test_dim, as_of), "lab_results")
+    rx = stage(derive_prescriptions(visits, as_of), "prescriptions")
+    labs = stage(derive_lab_results(feed_visits, feeds.lab_test_dim, as_of), "lab_results")
     invoices = stage(build_invoices(matched, appointments, coverage, feeds.plan_dim, as_of), "invoices")
     lines = stage(allocate_line_items(invoices, procedures, labs, rx), "invoice_line_items")
 
