@@ -790,3 +790,76 @@ ORACLE_SQL.update({
            FROM validation v LEFT JOIN accepted a USING (src_ord)"""
     ),
 })
+
+
+ORACLE_SQL.update({
+    "patient_timeline": _wh(
+        """SELECT id, eventDate, eventType, title, detail, status FROM (
+             SELECT *, row_number() OVER (PARTITION BY id ORDER BY eventDate DESC, eventType, title, detail, status) AS rn FROM (
+               SELECT a.PatientID AS id, a.AppointmentDate AS eventDate, 'Appointment' AS eventType,
+                      d.Specialization || ' visit with Dr. ' || d.DoctorName AS title,
+                      a.VisitType || ' at ' || f.FacilityName AS detail, a.AppointmentStatus AS status
+               FROM Appointments a LEFT JOIN Doctors d USING (DoctorID) LEFT JOIN Facilities f ON f.FacilityID = a.FacilityID
+               UNION ALL
+               SELECT a.PatientID, a.AppointmentDate, 'Procedure', m.ProcedureName, m.ProcedureFamily || ' pathway', m.AcuityLevel
+               FROM MedicalProcedures m JOIN Appointments a USING (AppointmentID)
+               UNION ALL
+               SELECT PatientID, CAST(CollectedAt AS DATE), 'Lab', TestName, printf('%.1f', ResultValue) || ' ' || Unit, ResultFlag
+               FROM LabResults
+               UNION ALL
+               SELECT r.PatientID, r.StartDate, 'Medication', m.MedicationName, r.Dosage || ' • ' || r.Frequency, r.PrescriptionStatus
+               FROM Prescriptions r LEFT JOIN Medications m USING (MedicationID)
+               UNION ALL
+               SELECT PatientID, IssuedAt, 'Billing', 'Invoice ' || substr(InvoiceID, 1, 8),
+                      '$' || printf('%,d', TotalCharge) || ' total charge', BillingStatus
+               FROM Invoices)) WHERE rn <= 18"""
+    ),
+    "specialties_by_facility": _wh(
+        """SELECT a.FacilityID AS facilityId, list_sort(list(DISTINCT d.Specialization)) AS names
+           FROM Appointments a JOIN Doctors d USING (DoctorID) GROUP BY 1"""
+    ),
+    "dashboard_overview": _wh(
+        f"""SELECT k.*, r.*, l.*, x.facility, x.visitCount, x.revenue FROM
+              (SELECT CAST(count(*) AS BIGINT) AS totalAppointments,
+                      CAST(sum(CASE WHEN AppointmentDate >= {AS_OF} THEN 1 ELSE 0 END) AS BIGINT) AS scheduledVisits,
+                      CAST(sum(CASE WHEN AppointmentStatus = 'Completed' THEN 1 ELSE 0 END) AS BIGINT) AS completedVisits
+               FROM Appointments) k,
+              (SELECT CAST(coalesce(sum(TotalCharge), 0) AS BIGINT) AS grossRevenue,
+                      coalesce(avg(CAST(TotalCharge AS DOUBLE)), 0) AS avgInvoice,
+                      coalesce(avg(CASE WHEN TotalCharge > 0 THEN CAST(InsuranceCovered AS DOUBLE) / TotalCharge END), 0) AS coverageRate
+               FROM Invoices) r,
+              (SELECT CAST(count(*) AS BIGINT) AS abnormalLabs FROM LabResults WHERE ResultFlag IN ('Attention', 'Critical')) l
+            LEFT JOIN (
+              SELECT f.FacilityName AS facility, y.visitCount, y.revenue FROM (
+                SELECT a.FacilityID, CAST(count(*) AS BIGINT) AS visitCount, CAST(coalesce(sum(rv.rev), 0) AS BIGINT) AS revenue
+                FROM Appointments a LEFT JOIN (SELECT AppointmentID, sum(TotalCharge) AS rev FROM Invoices GROUP BY 1) rv USING (AppointmentID)
+                GROUP BY 1 ORDER BY revenue DESC, visitCount DESC, FacilityID LIMIT 1) y
+              LEFT JOIN Facilities f USING (FacilityID)) x ON true"""
+    ),
+    "raw_report_highlights": """
+        SELECT * FROM (SELECT 'doctor' AS kind, d.doctor_name AS label, CAST(count(*) AS BIGINT) AS total
+                       FROM appointment_feed a JOIN doctor_feed d USING (doctor_id)
+                       GROUP BY d.doctor_id, d.doctor_name, d.specialization
+                       ORDER BY total DESC, d.doctor_name, d.specialization, d.doctor_id LIMIT 1)
+        UNION ALL
+        SELECT * FROM (SELECT 'procedure', procedure_name, CAST(count(*) AS BIGINT) AS total FROM procedure_feed
+                       GROUP BY procedure_name ORDER BY total DESC, procedure_name LIMIT 1)
+        UNION ALL
+        SELECT * FROM (SELECT 'day', strftime(visit_date, '%Y-%m-%d'), CAST(count(*) AS BIGINT) AS total FROM appointment_feed
+                       GROUP BY visit_date ORDER BY total DESC, visit_date LIMIT 1)""",
+    "intake_hourly_counts_stream": "WITH " + INTAKE_CTES.split("acc AS (")[0].rstrip().rstrip(",") + """
+        SELECT CAST(date_trunc('hour', r.submitted_at) AS TIMESTAMP) AS window_start, CAST(count(*) AS BIGINT) AS requests,
+               CAST(count_if(v.accepted) AS BIGINT) AS accepted, CAST(count(*) - count_if(v.accepted) AS BIGINT) AS rejected
+        FROM encounter_requests r JOIN validation v USING (src_ord) GROUP BY 1""",
+    "encounter_intake_stream": _intake(
+        """SELECT v.src_ord, v.accepted AS success, a.PatientID AS patientId,
+                  CASE WHEN v.accepted THEN a.first_name || ' ' || a.last_name END AS patientName,
+                  a.AppointmentID AS appointmentId, v.message
+           FROM validation v LEFT JOIN accepted a USING (src_ord)"""
+    ),
+    "report_export": _wh(
+        """SELECT f.FacilityName, strftime(i.IssuedAt, '%Y-%m') AS RevenueMonth, CAST(sum(TotalCharge) AS BIGINT) AS GrossRevenue,
+                  CAST(sum(PatientResponsibility) AS BIGINT) AS PatientBalance
+           FROM Invoices i JOIN Facilities f USING (FacilityID) GROUP BY 1, 2"""
+    ),
+})

@@ -128,9 +128,25 @@ def read_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "encounter_requests", REQUEST_SCHEMA)
 
 
-def read_raw_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
+# Header names used by the CSV extracts, per feed column.
+EXTRACT_HEADERS: dict[str, dict[str, str]] = {
+    "patient_feed": {"patient_id": "PatientID", "first_name": "firstname", "last_name": "lastname", "email": "email"},
+    "doctor_feed": {"doctor_id": "DoctorID", "doctor_name": "DoctorName", "specialization": "Specialization"},
+    "appointment_feed": {
+        "appointment_id": "AppointmentID", "visit_date": "Date", "visit_time": "Time",
+        "patient_id": "PatientID", "doctor_id": "DoctorID",
+    },
+    "procedure_feed": {"procedure_id": "ProcedureID", "procedure_name": "ProcedureName", "appointment_id": "AppointmentID"},
+    "billing_feed": {"invoice_id": "InvoiceID", "patient_id": "PatientID", "items": "Items", "amount": "Amount"},
+}
+
+
+def read_raw_csv(spark: SparkSession, path: str, feed: str, headers: dict[str, str] | None = None) -> DataFrame:
     """Read a headered, quoted CSV extract as one of the five feeds.
 
+    Columns are found by the extract's header names (``headers``, default
+    :data:`EXTRACT_HEADERS`), falling back to the feed column name.
+
     Fields are read as text (doubled quotes unescaped, empty text kept as ''),
     cast to the feed schema by name, and numbered in file order: ``src_ord``
     follows (file name, byte offset of the row's split, position inside it),
@@ -145,9 +161,12 @@ def read_raw_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    names = headers or EXTRACT_HEADERS[feed]
+    present = {c.lower() for c in raw.columns}
     cols = []
     for f in wanted:
-        c = F.col(f"`{f.name}`")
+        header = names.get(f.name, f.name)
+        c = F.col(f"`{header if header.lower() in present else f.name}`")
         if isinstance(f.dataType, StringType):
             cols.append(F.coalesce(c, F.lit("")).alias(f.name))
         elif isinstance(f.dataType, DateType):
