@@ -160,6 +160,11 @@ class AuditFailed(RuntimeError):
 MANIFEST = "_manifest"
 
 
+def new_version() -> str:
+    """A fresh version id; ids sort in creation order."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def publish_warehouse(wh: Warehouse, root: str, version: str | None = None, audit: bool = True) -> Warehouse:
     """Write all twelve tables as a new version under ``root`` and publish it.
 
@@ -169,7 +174,7 @@ def publish_warehouse(wh: Warehouse, root: str, version: str | None = None, audi
     manifest entry, so they never see a partial or failing build.
     """
     spark = next(iter(wh.tables.values())).sparkSession
-    version = version or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = version or new_version()
     base = f"{root.rstrip('/')}/v={version}"
     for name in TABLE_NAMES:
         wh.tables[name].write.mode("overwrite").parquet(f"{base}/{name}")
@@ -203,8 +208,20 @@ def load_published(spark: SparkSession, root: str, version: str | None = None) -
     return Warehouse(tables=tables)
 
 
+def _code_digest() -> str:
+    """Digest of this library's source, so a changed library never reuses an old build."""
+    h = hashlib.sha1()
+    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for folder, _, files in sorted(os.walk(pkg)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(name.encode() + f.read())
+    return h.hexdigest()
+
+
 def _fingerprint(path: str, as_of: str) -> str:
-    h = hashlib.sha1(f"{os.path.abspath(path)}|{as_of}".encode())
+    h = hashlib.sha1(f"{os.path.abspath(path)}|{as_of}|{_code_digest()}".encode())
     if os.path.isdir(path):
         for name in sorted(os.listdir(path)):
             st = os.stat(os.path.join(path, name))
@@ -213,6 +230,10 @@ def _fingerprint(path: str, as_of: str) -> str:
 
 
 _SESSION_BUILDS: dict[tuple, Warehouse] = {}
+STAGE_NAMES = [
+    "feed_visits", "schedule_slots", "backfill_visits", "invoice_matching",
+    "feed_procedures", "backfill_procedures", "invoices",
+]
 
 
 def warehouse_for(spark: SparkSession, feeds_path: str, as_of: str = DEFAULT_AS_OF) -> Warehouse:
@@ -220,27 +241,25 @@ def warehouse_for(spark: SparkSession, feeds_path: str, as_of: str = DEFAULT_AS_
 
     Reports call this: the first caller builds and publishes; later callers in
     the session (or any session sharing the checkpoint folder) reuse the
-    published tables and the stage outputs.
+    newest published version for the same input, reporting date and library
+    code. Each build writes its stages inside its own version folder, so two
+    sessions building at once never write to the same place.
     """
     key = (id(spark), os.path.abspath(feeds_path), str(as_of))
     if key in _SESSION_BUILDS:
         return _SESSION_BUILDS[key]
     digest = _fingerprint(feeds_path, str(as_of))
-    root = "/".join([checkpoint_root(spark), "careops", "warehouse", digest])
-    stage_root = f"{root}/stages"
-    version = latest_version(spark, f"{root}/published")
+    root = "/".join([checkpoint_root(spark), "careops", "warehouse", digest, "published"])
+    version = latest_version(spark, root)
     if version is not None:
-        wh = load_published(spark, f"{root}/published", version)
-        wh.stages = {
-            name: spark.read.parquet(f"{stage_root}/{name}")
-            for name in ["feed_visits", "schedule_slots", "backfill_visits", "invoice_matching",
-                         "feed_procedures", "backfill_procedures", "invoices"]
-        }
-        wh.stages = _stage_views(wh.stages)
+        wh = load_published(spark, root, version)
+        stage_root = f"{root}/v={version}/_stages"
+        wh.stages = _stage_views({name: spark.read.parquet(f"{stage_root}/{name}") for name in STAGE_NAMES})
         wh.as_of = str(as_of)
     else:
-        built = build_warehouse(read_feeds(spark, feeds_path), as_of, stage_root=stage_root)
-        wh = publish_warehouse(built, f"{root}/published")
+        version = new_version()
+        built = build_warehouse(read_feeds(spark, feeds_path), as_of, stage_root=f"{root}/v={version}/_stages")
+        wh = publish_warehouse(built, root, version=version)
     _SESSION_BUILDS[key] = wh
     return wh
 

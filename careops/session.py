@@ -9,6 +9,8 @@ re-reads a finished stage instead of recomputing the whole lineage.
 
 from __future__ import annotations
 
+import getpass
+import os
 import tempfile
 import uuid
 
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -23,10 +27,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     The folder must be visible to every executor (HDFS, object storage, a
     shared mount), so on a cluster it is configured by whoever starts the
     session. Only a single-machine session (``local[...]`` master) without one
-    gets a fresh temporary folder of its own.
+    falls back to a folder of the current user under the system temp folder,
+    shared by that user's local sessions so a warehouse built once is reused.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
+    if not root and id(sc) in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[id(sc)]
     if not root:
         root = sc.getCheckpointDir()
     if not root:
@@ -34,8 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; start the session with a shared checkpoint folder"
             )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="careops-"))
-        root = sc.getCheckpointDir()
+        root = os.path.join(tempfile.gettempdir(), f"careops-{getpass.getuser()}")
+        os.makedirs(root, exist_ok=True)
+        sc.setCheckpointDir(root)
+        _LOCAL_ROOTS[id(sc)] = root
     return root.rstrip("/")
 
 
