@@ -13,7 +13,7 @@ from careops import jobs
 from careops.operators.quality import billing_reconciliation, constraint_audit
 from careops.oracle import ORACLE_SQL
 from careops.plans.warehouse import build_warehouse
-from careops.sources.feeds import CATALOG_SCHEMAS, FEED_SCHEMAS, read_feeds
+from careops.sources.feeds import CATALOG_SCHEMAS, FEED_SCHEMAS, REQUEST_FIELDS, REQUEST_SCHEMA, read_feeds
 from tests.oracle_compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.pyhash import H
 
@@ -84,6 +84,27 @@ def edge_dir(spark, data_root, tmp_path_factory):
     }
     for name, rows in frames.items():
         spark.createDataFrame(rows, FEED_SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
+    # Made-up intake submissions: a staffed and an unstaffed (specialty,
+    # facility) pair, an identical resubmission, late and malformed rows.
+    base_req = {
+        "first_name": " Ida ", "last_name": "Moss", "facility_id": "1", "specialty": "Cardiology",
+        "appointment_date": "2026-04-20", "appointment_time": "09:30", "visit_type": "Chronic Care Review",
+        "status": "Scheduled", "insurance_id": "2", "bill_amount": "1200", "medication_id": "3", "lab_flag": "Critical",
+    }
+    reqs = [
+        base_req,
+        {**base_req, "specialty": "Neurology", "facility_id": "2", "appointment_date": "2026-03-01", "email": "  "},
+        {**base_req, "specialty": "Neurology", "facility_id": "2", "appointment_date": "2026-03-01", "email": "  "},
+        {**base_req, "first_name": "\t", "status": None},
+        {**base_req, "insurance_id": "abc"},
+        {**base_req, "appointment_date": "2026-13-01"},
+        {**base_req, "medication_id": "  ", "lab_flag": "  ", "bill_amount": "0", "city": " ", "sex": ""},
+        {**base_req, "specialty": "Oncology", "facility_id": "3", "procedure_name": "Chemotherapy session"},
+    ]
+    stamps = ["2026-04-01 08:10:00", "2026-04-01 08:20:00", "2026-04-01 09:05:00", "2026-04-01 07:59:00",
+              "2026-04-01 09:15:00", "2026-04-01 09:16:00", "2026-04-01 06:00:00", "2026-04-01 09:40:00"]
+    req_rows = [(i, dt.datetime.fromisoformat(stamps[i]), *[r.get(f) for f in REQUEST_FIELDS]) for i, r in enumerate(reqs)]
+    spark.createDataFrame(req_rows, REQUEST_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "encounter_requests.parquet"))
     for name, schema in CATALOG_SCHEMAS.items():
         src = os.path.join(data_root, "sf0.001", f"{name}.parquet")
         spark.read.schema(schema).parquet(src).coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
