@@ -4,7 +4,7 @@ The package turns five raw extracts (patients, doctors, appointments,
 procedures, bills) and four small catalogs into a twelve-table warehouse,
 and answers revenue, payer, scheduling, lab, medication and patient-journey
 questions over it. Every job is a function from DataFrames to DataFrames, so
-Catalyst plans the whole pipeline and nothing passes through the driver.
+Catalyst plans the whole pipeline and nothing passes through the Spark driver.
 
 Layout:
     functions/  Column expressions: stable hashing, text cleaning, keyword rules
