@@ -159,6 +159,15 @@ class AuditFailed(RuntimeError):
 
 MANIFEST = "_manifest"
 
+# Facts are written sorted by their date inside each file, so Parquet row-group
+# statistics let date filters (upcoming visits, a month of invoices) skip data.
+SORT_ON_WRITE = {
+    "Appointments": "AppointmentDate",
+    "Invoices": "IssuedAt",
+    "LabResults": "CollectedAt",
+    "Prescriptions": "StartDate",
+}
+
 
 def new_version() -> str:
     """A fresh version id; ids sort in creation order."""
@@ -177,7 +186,10 @@ def publish_warehouse(wh: Warehouse, root: str, version: str | None = None, audi
     version = version or new_version()
     base = f"{root.rstrip('/')}/v={version}"
     for name in TABLE_NAMES:
-        wh.tables[name].write.mode("overwrite").parquet(f"{base}/{name}")
+        df = wh.tables[name]
+        if name in SORT_ON_WRITE:
+            df = df.sortWithinPartitions(SORT_ON_WRITE[name])
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
     written = {name: spark.read.parquet(f"{base}/{name}") for name in TABLE_NAMES}
     if audit:
         bad = constraint_audit(written).where(F.col("violations") > 0).collect()
