@@ -167,12 +167,14 @@ def raw_feed_profile(patient_feed, doctor_feed, appointment_feed, procedure_feed
     return out
 
 
-def dropped_feed_rows(patient_feed, doctor_feed, appointment_feed, procedure_feed) -> DataFrame:
+def dropped_feed_rows(patient_feed, doctor_feed, appointment_feed, procedure_feed, slot_count: int = 24) -> DataFrame:
     """Feed rows the warehouse does not carry over, with the reason.
 
     'repeated_id': a later row of an id already seen (first row wins).
-    'unknown_visit': a procedure row whose appointment id is not in the
-    appointment feed.
+    'unknown_visit': a procedure row whose appointment id is neither in the
+    appointment feed nor one of the ``slot_count`` schedule-slot ids that the
+    build numbers after the largest feed id (procedures of those slots are
+    carried over).
     """
     out = None
     for name, df, key in [
@@ -185,7 +187,11 @@ def dropped_feed_rows(patient_feed, doctor_feed, appointment_feed, procedure_fee
         rep = rep.select(F.lit(name).alias("feed"), "src_ord", F.lit("repeated_id").alias("reason"))
         out = rep if out is None else out.unionByName(rep)
     aids = appointment_feed.select(F.col("appointment_id").alias("_aid")).distinct()
-    unknown = procedure_feed.join(aids, procedure_feed["appointment_id"] == aids["_aid"], "left_anti").select(
-        F.lit("procedure_feed").alias("feed"), "src_ord", F.lit("unknown_visit").alias("reason")
+    top = appointment_feed.agg(F.max("appointment_id").alias("m")).first()["m"] or 0
+    slot_ids = F.col("appointment_id").between(F.lit(top + 1), F.lit(top + slot_count))
+    unknown = (
+        procedure_feed.join(aids, procedure_feed["appointment_id"] == aids["_aid"], "left_anti")
+        .where(~slot_ids | F.col("appointment_id").isNull())
+        .select(F.lit("procedure_feed").alias("feed"), "src_ord", F.lit("unknown_visit").alias("reason"))
     )
     return out.unionByName(unknown)

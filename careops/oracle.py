@@ -632,7 +632,9 @@ ORACLE_SQL: dict[str, str] = {
         UNION ALL SELECT 'appointment_feed', src_ord, 'repeated_id' FROM
           (SELECT src_ord, row_number() OVER (PARTITION BY appointment_id ORDER BY src_ord) AS rn FROM appointment_feed) WHERE rn > 1
         UNION ALL SELECT 'procedure_feed', src_ord, 'unknown_visit' FROM procedure_feed
-          WHERE appointment_id NOT IN (SELECT appointment_id FROM appointment_feed WHERE appointment_id IS NOT NULL)""",
+          WHERE appointment_id NOT IN (SELECT appointment_id FROM appointment_feed WHERE appointment_id IS NOT NULL)
+            AND NOT coalesce(appointment_id BETWEEN (SELECT max(appointment_id) FROM appointment_feed) + 1
+                                                AND (SELECT max(appointment_id) FROM appointment_feed) + 24, false)""",
 }
 
 

@@ -69,6 +69,8 @@ def edge_dir(spark, data_root, tmp_path_factory):
         (1, None, "Lumbar puncture", completed[2]),
         (2, None, "Lumbar puncture", completed[2]),
         (3, 5, "Orphan", 424242),
+        # Visit id 3005 is the fifth schedule slot (largest feed id 3000 + 5).
+        (4, 9, "Slot follow-up", 3005),
     ]
     bills = [
         (0, " INV-3 ", 300, " Skin lesion biopsy ", 1000),
@@ -147,6 +149,16 @@ def test_edge_backfill_from_first_bill(edge_wh, edge_dir):
     assert [p["ProcedureName"] for p in procs] == ["Skin lesion biopsy"]
 
 
+def test_edge_slot_procedure_is_kept(spark, edge_wh, edge_dir):
+    from careops import jobs
+
+    root, _, _ = edge_dir
+    kept = edge_wh.stages["feed_procedures"].where(F.col("AppointmentID") == 3005).count()
+    assert kept == 1
+    dropped = {(r["feed"], r["src_ord"]) for r in jobs.dropped_feed_rows(spark, root).collect()}
+    assert ("procedure_feed", 3) in dropped and ("procedure_feed", 4) not in dropped
+
+
 def test_edge_reporting_date_visit(edge_wh, edge_dir):
     _, _, completed = edge_dir
     v = edge_wh["Appointments"].where(F.col("AppointmentID") == completed[2]).first()
