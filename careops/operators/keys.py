@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Upper bound on rows per bucket when dense keys are numbered bucket by bucket.
@@ -31,23 +31,22 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: str, keep: Seq
     return agg.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *keep]])
 
 
-def assign_dense_ids(
+def running_counts(
     df: DataFrame,
     order_cols: Sequence[str],
-    id_col: str,
-    start: int = 1,
-    weight_col: str | None = None,
+    counters: dict[str, Column],
     bucket_cols: Sequence[str] | None = None,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in the order of ``order_cols``, with no gaps.
+    """Add, for each ``name -> weight`` in ``counters``, the running sum of the
+    weight in the order of ``order_cols`` (inclusive of the row itself).
 
-    The order key must be unique. With ``weight_col`` each row reserves that many
-    consecutive ids and ``id_col`` is the first of them (line items per bill).
+    With weight 1 on every row this is a 1-based row number; with a 0/1 flag
+    it numbers the flagged rows. The order key must be unique.
 
-    Method: cut the order into buckets, count each bucket (a small aggregate),
-    turn the counts into starting offsets, broadcast them, and number rows inside
-    each bucket with a window partitioned by bucket. Buckets are either
+    Method: cut the order into buckets, sum each bucket (a small aggregate),
+    turn the sums into starting offsets, broadcast them, and sum inside each
+    bucket with a window partitioned by bucket. Buckets are either
     ``bucket_cols`` (which the caller guarantees are ordered consistently with
     ``order_cols`` and bounded in size) or equal-width ranges of a single long
     order column. In the second case, because the key is unique, a bucket never
@@ -55,14 +54,14 @@ def assign_dense_ids(
     size) is about rows / ``bucket_rows``.
     """
     order_cols = list(order_cols)
-    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    names = list(counters)
     if bucket_cols is None:
         if len(order_cols) != 1:
             raise ValueError("give bucket_cols when ordering by more than one column")
         o = F.col(order_cols[0])
         stats = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.count(F.lit(1)).alias("n")).first()
         if stats is None or stats["n"] == 0:
-            return df.withColumn(id_col, F.lit(None).cast("long"))
+            return df.select("*", *[F.lit(None).cast("long").alias(n) for n in names])
         lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
         n_buckets = max(1, math.ceil(n / bucket_rows))
         width = max(1, math.ceil((hi - lo + 1) / n_buckets))
@@ -71,25 +70,48 @@ def assign_dense_ids(
     else:
         bucketed = df
         bcols = list(bucket_cols)
-    bucketed = bucketed.withColumn("_w", weight)
-    counts = bucketed.groupBy(*bcols).agg(F.sum("_w").alias("_bw"))
-    # The bucket table has one row per bucket (bounded above), so a single
-    # ordered window over it is cheap.
+    wcols = {n: f"_w_{i}" for i, n in enumerate(names)}
+    bucketed = bucketed.select("*", *[counters[n].cast("long").alias(wcols[n]) for n in names])
+    sums = bucketed.groupBy(*bcols).agg(*[F.sum(wcols[n]).alias(f"_s_{wcols[n]}") for n in names])
+    # One row per bucket (bounded above), so a single ordered window over it is cheap.
     cum = Window.orderBy(*bcols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(
-        *bcols, (F.sum("_bw").over(cum) - F.col("_bw") + F.lit(start)).alias("_off")
+    offsets = sums.select(
+        *bcols,
+        *[(F.sum(f"_s_{wcols[n]}").over(cum) - F.col(f"_s_{wcols[n]}")).alias(f"_o_{wcols[n]}") for n in names],
     )
     inner = Window.partitionBy(*bcols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = (
-        bucketed.join(F.broadcast(offsets), on=bcols, how="inner")
-        .withColumn(id_col, (F.col("_off") + F.sum("_w").over(inner) - F.col("_w")).cast("long"))
-        .drop("_off", "_w")
+    out = bucketed.join(F.broadcast(offsets), on=bcols, how="inner").select(
+        "*", *[(F.col(f"_o_{wcols[n]}") + F.sum(wcols[n]).over(inner)).cast("long").alias(n) for n in names]
     )
+    drop = [f"_o_{w}" for w in wcols.values()] + list(wcols.values())
     if bucket_cols is None:
-        out = out.drop("_bkt")
-    return out
+        drop.append("_bkt")
+    return out.drop(*drop)
+
+
+def assign_dense_ids(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    id_col: str,
+    start: int = 1,
+    weight_col: str | None = None,
+    bucket_cols: Sequence[str] | None = None,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in the order of ``order_cols``, with no gaps.
+
+    The order key must be unique. With ``weight_col`` each row reserves that many
+    consecutive ids and ``id_col`` is the first of them (line items per bill).
+    See :func:`running_counts` for how this avoids a global sort.
+    """
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    counted = running_counts(df.withColumn("_own_w", weight), order_cols, {"_run": F.col("_own_w")},
+                             bucket_cols=bucket_cols, bucket_rows=bucket_rows)
+    return counted.withColumn(id_col, (F.lit(start) + F.col("_run") - F.col("_own_w")).cast("long")).drop(
+        "_run", "_own_w"
+    )
 
 
 def positions_in_group(

@@ -48,3 +48,23 @@ def test_first_per_key_follows_order_not_ids(spark):
     df = spark.createDataFrame(rows, "src_ord long, k long, v string")
     got = {r["k"]: (r["src_ord"], r["v"]) for r in first_per_key(df, "k", "src_ord", ["v"]).collect()}
     assert got == {2: (1, "a"), 1: (2, None), 3: (0, "x")}
+
+
+def test_running_counts_number_flagged_rows(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from careops.operators.keys import running_counts
+
+    rnd = random.Random(5)
+    keys = rnd.sample(range(0, 50000), 2000)
+    rows = [(k, rnd.random() < 0.3, rnd.random() < 0.6) for k in keys]
+    df = spark.createDataFrame(rows, "k long, a boolean, b boolean")
+    out = running_counts(df, ["k"], {"n": F.lit(1), "na": F.col("a").cast("long"), "nb": F.col("b").cast("long")},
+                         bucket_rows=100).collect()
+    got = {r["k"]: (r["n"], r["na"], r["nb"]) for r in out}
+    n = na = nb = 0
+    for k, a, b in sorted(rows):
+        n, na, nb = n + 1, na + int(a), nb + int(b)
+        assert got[k] == (n, na, nb)
