@@ -74,23 +74,41 @@ class Warehouse:
     tables: dict[str, DataFrame]
     stages: dict[str, DataFrame] = field(default_factory=dict)
     as_of: str = DEFAULT_AS_OF
+    written: dict[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
 
-def build_warehouse(feeds: Feeds, as_of: str | dt.date = DEFAULT_AS_OF, stage_root: str | None = None) -> Warehouse:
-    """Run every stage of the build and return the warehouse (stages materialised)."""
+def build_warehouse(
+    feeds: Feeds,
+    as_of: str | dt.date = DEFAULT_AS_OF,
+    stage_root: str | None = None,
+    table_root: str | None = None,
+) -> Warehouse:
+    """Run every stage of the build and return the warehouse (stages materialised).
+
+    With ``table_root`` (the version folder a publish will use), stages that
+    already have a final table's exact shape are written there directly, so
+    publishing does not copy them again.
+    """
     spark = feeds.patient_feed.sparkSession
     root = stage_root or "/".join([checkpoint_root(spark), "careops", "build", uuid.uuid4().hex])
-
-    def stage(df: DataFrame, name: str) -> DataFrame:
+    written: dict[str, str] = {}
+
+    def stage(df: DataFrame, name: str, table: str | None = None) -> DataFrame:
+        if table and table_root:
+            path = f"{table_root}/{table}"
+            if table in SORT_ON_WRITE:
+                df = df.sortWithinPartitions(SORT_ON_WRITE[table])
+            written[table] = path
+            return materialize(df, name, path)
         return materialize(df, name, f"{root}/{name}")
 
     as_of = str(as_of)
     patients = stage(conform_patients(feeds.patient_feed, feeds.appointment_feed, feeds.billing_feed), "patients")
-    coverage = stage(assign_coverage(patients, feeds.plan_dim), "coverage")
-    doctors = stage(conform_doctors(feeds.doctor_feed, feeds.appointment_feed), "doctors")
+    coverage = stage(assign_coverage(patients, feeds.plan_dim), "coverage", "PatientCoverage")
+    doctors = stage(conform_doctors(feeds.doctor_feed, feeds.appointment_feed), "doctors", "Doctors")
     feed_visits = stage(conform_visits(feeds.appointment_feed, doctors, as_of), "feed_visits")
 
     stats = feed_visits.agg(F.max("AppointmentID").alias("max_id")).first()
@@ -113,10 +131,10 @@ def build_warehouse(feeds: Feeds, as_of: str | dt.date = DEFAULT_AS_OF, stage_ro
 
     appointments = visits.select(*APPOINTMENT_COLUMNS).unionByName(backfills.select(*APPOINTMENT_COLUMNS))
     procedures = feed_procs.unionByName(back_procs).select(*PROCEDURE_COLUMNS)
-    rx = stage(derive_prescriptions(visits, as_of), "prescriptions")
-    labs = stage(derive_lab_results(feed_visits, feeds.lab_test_dim, as_of), "lab_results")
+    rx = stage(derive_prescriptions(visits, as_of), "prescriptions", "Prescriptions")
+    labs = stage(derive_lab_results(feed_visits, feeds.lab_test_dim, as_of), "lab_results", "LabResults")
     invoices = stage(build_invoices(matched, appointments, coverage, feeds.plan_dim, as_of), "invoices")
-    lines = stage(allocate_line_items(invoices, procedures, labs, rx), "invoice_line_items")
+    lines = stage(allocate_line_items(invoices, procedures, labs, rx), "invoice_line_items", "InvoiceLineItems")
 
     tables = {
         **catalog_tables(feeds),
@@ -139,7 +157,7 @@ def build_warehouse(feeds: Feeds, as_of: str | dt.date = DEFAULT_AS_OF, stage_ro
         "backfill_procedures": back_procs,
         "invoices_with_order": invoices,
     }
-    return Warehouse(tables=tables, stages=stages, as_of=as_of)
+    return Warehouse(tables=tables, stages=stages, as_of=as_of, written=written)
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -186,6 +204,8 @@ def publish_warehouse(wh: Warehouse, root: str, version: str | None = None, audi
     version = version or new_version()
     base = f"{root.rstrip('/')}/v={version}"
     for name in TABLE_NAMES:
+        if wh.written.get(name) == f"{base}/{name}":
+            continue  # the build already wrote this table here
         df = wh.tables[name]
         if name in SORT_ON_WRITE:
             df = df.sortWithinPartitions(SORT_ON_WRITE[name])
@@ -270,7 +290,10 @@ def warehouse_for(spark: SparkSession, feeds_path: str, as_of: str = DEFAULT_AS_
         wh.as_of = str(as_of)
     else:
         version = new_version()
-        built = build_warehouse(read_feeds(spark, feeds_path), as_of, stage_root=f"{root}/v={version}/_stages")
+        built = build_warehouse(
+            read_feeds(spark, feeds_path), as_of,
+            stage_root=f"{root}/v={version}/_stages", table_root=f"{root}/v={version}",
+        )
         wh = publish_warehouse(built, root, version=version)
     _SESSION_BUILDS[key] = wh
     return wh
