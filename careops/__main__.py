@@ -4,7 +4,7 @@
     spark-submit --py-files careops.zip careops/__main__.py <job> <feeds_path> <output_path>
     python -m careops --list
 
-``job`` is a function name of :mod:`careops.jobs` (for example
+The output path must not exist yet. ``job`` is a function name of :mod:`careops.jobs` (for example
 ``monthly_facility_revenue`` or ``warehouse_build``); ``feeds_path`` is the
 folder with the raw feeds and catalogs. The session's ``spark.checkpoint.dir``
 must name a shared folder on a cluster.
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.format == "json":
         export_json(result, args.output_path)
     else:
-        result.write.mode("overwrite").parquet(args.output_path)
+        result.write.mode("errorifexists").parquet(args.output_path)
     return 0
 
 

@@ -391,11 +391,11 @@ def encounter_intake_stream(spark, path):
 def intake_hourly_counts_stream(spark, path):
     """Run the hourly intake monitor over the submissions and return its table."""
     from careops.sources.feeds import table_path
-    from careops.streaming.intake import read_request_stream, start_hourly_counts
+    from careops.streaming.intake import read_hourly_counts, read_request_stream, start_hourly_counts
 
     f = read_feeds(spark, path)
     run = scratch_path(spark, "intake-hourly")
     stream = read_request_stream(spark, table_path(path, "encounter_requests"), files_per_batch=1)
     q = start_hourly_counts(stream, f.plan_dim, f.facility_dim, f.medication_dim, f"{run}/counts", f"{run}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/counts")
+    return read_hourly_counts(spark, f"{run}/counts")

@@ -209,7 +209,7 @@ def publish_warehouse(wh: Warehouse, root: str, version: str | None = None, audi
         df = wh.tables[name]
         if name in SORT_ON_WRITE:
             df = df.sortWithinPartitions(SORT_ON_WRITE[name])
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
     written = {name: spark.read.parquet(f"{base}/{name}") for name in TABLE_NAMES}
     if audit:
         bad = constraint_audit(written).where(F.col("violations") > 0).collect()

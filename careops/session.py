@@ -54,11 +54,13 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+    """Write ``df`` as Parquet to a new folder and read it back.
 
     Used to cut lineage at stage boundaries whose output is read several times.
+    ``path`` (default: a fresh folder under the checkpoint folder) must not
+    exist yet; nothing is ever overwritten.
     """
     spark = df.sparkSession
     target = path or scratch_path(spark, "stage", name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

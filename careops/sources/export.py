@@ -10,10 +10,10 @@ def export_csv(report: DataFrame, path: str) -> None:
     """Write a report as CSV: header line, comma separator, quotes only when needed.
 
     Embedded quotes are doubled (RFC 4180); empty text stays an empty quoted
-    field so it reads back as '' rather than null.
+    field so it reads back as '' rather than null. The target must not exist yet.
     """
     (
-        report.write.mode("overwrite")
+        report.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -24,8 +24,11 @@ def export_csv(report: DataFrame, path: str) -> None:
 
 
 def export_json(report: DataFrame, path: str) -> None:
-    """Write a report as JSON lines, one object per row, with nulls written out."""
-    report.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Write a report as JSON lines, one object per row, with nulls written out.
+
+    The target must not exist yet.
+    """
+    report.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
