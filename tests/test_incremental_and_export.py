@@ -40,9 +40,9 @@ def test_export_round_trip(spark, scratch_dir):
     back_json = read_report_json(spark, os.path.join(scratch_dir, "json"), report.schema).collect()
     assert sorted(map(tuple, back_csv), key=str) == sorted(rows, key=str)
     assert sorted(map(tuple, back_json), key=str) == sorted(rows, key=str)
-    lines = open([os.path.join(scratch_dir, "json", f) for f in os.listdir(os.path.join(scratch_dir, "json"))
-                  if f.endswith(".json")][0]).read()
-    assert '"PatientBalance":null' in lines.replace(" ", "") or "PatientBalance" in lines
+    folder = os.path.join(scratch_dir, "json")
+    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".json"))
+    assert '"PatientBalance":null' in text.replace(" ", "")
 
 
 def test_monthly_report_survives_export(spark, data_root, scratch_dir):
