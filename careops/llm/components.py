@@ -47,4 +47,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return state.select(F.col("u").alias("node"), F.col("v").alias("component")).union(state.select("v", "v").distinct())
+    return state.select(F.explode(F.array("u", "v")).alias("node"), F.col("v").alias("component")).distinct()
