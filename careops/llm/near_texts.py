@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careops.llm.components import connected_components
@@ -32,8 +32,12 @@ THRESHOLD = 0.8
 #: A pair at the threshold shares one of 20 bands of 5 slots with a probability over 0.999.
 BANDS, SLOTS_IN_BAND = 20, 5
 SLOTS = BANDS * SLOTS_IN_BAND
-#: Rounds that compare each candidate group with one of its members, before the remaining pairs are compared one by one.
-STARS = 3
+#: Members of each candidate group that all others are compared with first.
+CENTRES = 4
+#: Texts compared at once in the groups that this leaves in several parts, and shingles of them.
+BLOCK, COLUMNS = 512, 4096
+#: Up to so many pairs are sent to every task to fetch the bags; more are joined by a shuffle.
+BROADCAST_PAIRS = 500_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -116,22 +120,25 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each bag as a set: the second occurrence of a shingle is another element than the first."""
+    """Each bag as a set of 32-bit numbers: the second occurrence of a shingle is another element than the first."""
     for batch in batches:
         found = []
         for words in _lists(batch.column("words")):
             keys = np.sort(shingles(words))
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             turn = np.arange(len(keys)) - np.repeat(starts, np.diff(np.r_[starts, len(keys)]))
-            found.append(np.where(turn > 0, _mix(keys + turn.astype(np.uint64)), keys).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "bag"])
+            found.append(np.where(turn > 0, _mix(keys + turn.astype(np.uint64)), keys).astype(np.uint32).view(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "bag"])
 
 
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose bags overlap enough, by the bags themselves."""
-    left, right = (bags.select(F.col("doc_id").alias(name), F.col("bag").alias(f"bag_{name}")) for name in ("a", "b"))
+    """The pairs (a, b) whose bags overlap enough, by the bags themselves; only bags of some pair are shuffled."""
+    pairs = materialize(pairs, "pairs")
+    sent = F.broadcast if pairs.count() <= BROADCAST_PAIRS else lambda rows: rows
+    left = bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")).join(sent(pairs), "a")
+    right = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")).join(sent(pairs.select("b").distinct()), "b", "left_semi")
     both = F.size(F.array_intersect("bag_a", "bag_b"))
-    return pairs.join(left, "a").join(right, "b").where(both >= THRESHOLD * (F.size("bag_a") + F.size("bag_b") - both)).select("a", "b")
+    return left.join(right, "b").where(both >= THRESHOLD * (F.size("bag_a") + F.size("bag_b") - both)).select("a", "b")
 
 
 def _placed(shared: DataFrame, parts: DataFrame) -> DataFrame:
@@ -140,29 +147,61 @@ def _placed(shared: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
-    """Distinct pairs whose sizes allow the wanted similarity at all."""
+    """Distinct pairs in different components whose sizes allow the wanted similarity at all."""
     fits = F.least("size", "other_size") >= THRESHOLD * F.greatest("size", "other_size")
-    return rows.where(fits).select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+    return rows.where(fits & (F.col("part") != F.col("other_part"))).select(F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct()
 
 
-def _star(shared: DataFrame, parts: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one member of each candidate group and all members of other components."""
+def _open(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members of the candidate groups that lie in more than one component, with the size of the group."""
     placed = _placed(shared, parts)
-    centre = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "size", "part")).alias("c"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    found = placed.join(centre.select("key", F.col("c.doc_id").alias("other"), F.col("c.size").alias("other_size"), F.col("c.part").alias("other_part")), "key")
-    return _pairs(found.where("part != other_part"))
+    keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("members"))
+    return placed.join(keys.where("low < high").select("key", "members"), "key")
 
 
-def _rest(shared: DataFrame, parts: DataFrame) -> DataFrame:
-    """All pairs of a candidate group that still lie in different components, however many.
+def _star(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs of a few members of each candidate group and all others of the group."""
+    placed = _open(shared, parts).withColumn("order", F.xxhash64("doc_id"))
+    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("order"))).where(F.col("rank") <= CENTRES)
+    centres = ranked.select("key", F.col("doc_id").alias("other"), F.col("size").alias("other_size"), F.col("part").alias("other_part"), F.col("order").alias("other_order"))
+    return _pairs(placed.join(centres, "key").where("order > other_order"))
 
-    One side of each pair is outside the group's largest component, so a group that is one component costs nothing.
+
+def _compare(key: tuple, rows: pa.Table) -> pa.Table:
+    """One link for any two components that are linked within a block of texts, or between two blocks.
+
+    The overlaps of all bags are a product of 0/1 matrices with a column for each shingle that occurs twice.
     """
-    placed = _placed(shared, parts)
-    largest = placed.groupBy("key", "part").count().groupBy("key").agg(F.max(F.struct("count", "part")).alias("m"), F.count("*").alias("parts")).where("parts > 1")
-    outside = placed.join(largest.select("key", F.col("m.part").alias("main")), "key").where("part != main")
-    other = placed.select("key", F.col("doc_id").alias("other"), F.col("size").alias("other_size"), F.col("part").alias("other_part"))
-    return _pairs(outside.join(other, "key").where("part != other_part and (other_part = main or doc_id < other)"))
+    ids, parts, block = (rows.column(c).to_numpy() for c in ("doc_id", "part", "block"))
+    bags = [np.asarray(bag.values) for bag in rows.column("bag")]
+    sizes = np.array([len(bag) for bag in bags])
+    left, right = (np.flatnonzero(block == k.as_py()) for k in key[1:])
+    both = np.zeros((len(left), len(right)), np.float32)
+    if len(np.unique(parts)) > 1:
+        _, column, times = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(bags)), sizes)
+        repeated = times[column] > 1
+        column, owner = (np.cumsum(times > 1) - 1)[column[repeated]], owner[repeated]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            a, b = np.searchsorted(column, [start, start + COLUMNS])
+            held = np.zeros((len(bags), COLUMNS), np.float32)
+            held[owner[a:b], column[a:b] - start] = 1
+            both += held[left] @ held[right].T
+    near = both >= THRESHOLD * (sizes[left][:, None] + sizes[right][None, :] - both)
+    i, j = np.nonzero(near & (parts[left][:, None] != parts[right][None, :]))
+    _, first = np.unique(np.stack([parts[left[i]], parts[right[j]]]), axis=1, return_index=True)
+    return pa.table({"a": ids[left[i[first]]], "b": ids[right[j[first]]]})
+
+
+def _rest(shared: DataFrame, parts: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links between the components of each candidate group, from all its texts, block by block."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = _open(shared, parts).select("key", "doc_id", "part", blocks.alias("blocks")).join(bags, "doc_id")
+    dealt = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "part", "block", "bag")
+    return dealt.groupBy("key", "low", "high").applyInArrow(_compare, "a long, b long")
 
 
 def group_texts(df: DataFrame, text: str = "text") -> DataFrame:
@@ -180,11 +219,10 @@ def group_texts(df: DataFrame, text: str = "text") -> DataFrame:
     classes = materialize(signed.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "size", "bands")).alias("r")).select("h1", "h2", "r.*"), "classes")
     banded = classes.select("doc_id", "size", F.explode("bands").alias("key"))
     shared = materialize(banded.join(banded.groupBy("key").count().where("count > 1").select("key"), "key"), "candidates")
-    bags = materialize(worded(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")).mapInArrow(_bags, "doc_id long, bag array<long>"), "bags")
+    bags = materialize(worded(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")).mapInArrow(_bags, "doc_id long, bag array<int>"), "bags")
     parts = connected_components(shared.select("doc_id", "doc_id").limit(0))
-    for turn in range(STARS + 1):
-        pairs = _star(shared, parts, turn) if turn < STARS else _rest(shared, parts)
-        found = materialize(_similar(pairs, bags), "links")
+    for compare in (lambda: _similar(_star(shared, parts), bags), lambda: _rest(shared, parts, bags)):
+        found = materialize(compare(), "links")
         if not found.isEmpty():
             parts = connected_components(parts.toDF("a", "b").union(found))
     groups = signed.select("doc_id", "h1", "h2").join(classes.select("h1", "h2", F.col("doc_id").alias("node")), ["h1", "h2"]).join(parts, "node", "left")
