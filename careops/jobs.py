@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from careops import DEFAULT_AS_OF
 from careops.operators import quality
 from careops.plans import analytics, dashboard, intake, patients, raw_reports, reports
-from careops.plans.warehouse import table_counts, warehouse_for
+from careops.plans.warehouse import input_fingerprint, table_counts, warehouse_for
 from careops.session import scratch_path
 from careops.sources.export import export_csv, export_json, read_report_csv, read_report_json
 from careops.sources.feeds import read_feeds, read_requests
@@ -32,7 +32,7 @@ def _t(spark: SparkSession, path: str):
 # --- warehouse tables and build stages -------------------------------------------------
 
 def warehouse_build(spark, path):
-    return table_counts(_t(spark, path))
+    return table_counts(warehouse_for(spark, path, rebuild=True).tables)
 
 
 def patients_table(spark, path):
@@ -330,7 +330,7 @@ _INTAKE_RUNS: dict[tuple, tuple] = {}
 
 def _intake(spark, path):
     """Apply the submissions under ``path`` to its warehouse once per session."""
-    key = (id(spark), path)
+    key = (id(spark), input_fingerprint(spark, path))
     if key not in _INTAKE_RUNS:
         base = _t(spark, path)
         requests = read_requests(spark, path)

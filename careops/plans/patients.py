@@ -171,10 +171,10 @@ def patient_summary(wh: Tables, ids: DataFrame | None = None) -> DataFrame:
 def patient_journey(wh: Tables, ids: DataFrame | None = None, k: int = 18) -> DataFrame:
     """Profile, summary and ordered timeline nested into one row per patient.
 
-    Without ``ids`` the journey is shown for the top featured patient.
+    Without ``ids`` every patient gets a row.
     """
     if ids is None:
-        ids = featured_patients(wh, 1).select("id")
+        ids = wh["Patients"].select(F.col("PatientID").alias("id"))
     profile = patient_profile(wh, ids)
     summary = patient_summary(wh, ids)
     events = ranked_timeline(wh, ids, k)

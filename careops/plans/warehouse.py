@@ -36,7 +36,7 @@ from careops.operators.clinical import (
 from careops.operators.people import PATIENT_COLUMNS, assign_coverage, conform_doctors, conform_patients
 from careops.operators.quality import constraint_audit
 from careops.operators.visits import APPOINTMENT_COLUMNS, backfill_visits, conform_visits, schedule_slots
-from careops.session import checkpoint_root, materialize
+from careops.session import checkpoint_root, materialize, read_if_written
 from careops.sources.feeds import Feeds, read_feeds
 
 TABLE_NAMES = [
@@ -222,9 +222,8 @@ def publish_warehouse(wh: Warehouse, root: str, version: str | None = None, audi
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest published version under ``root``, or None."""
-    try:
-        m = spark.read.parquet(f"{root.rstrip('/')}/{MANIFEST}")
-    except Exception:
+    m = read_if_written(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    if m is None:
         return None
     row = m.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
@@ -252,13 +251,20 @@ def _code_digest() -> str:
     return h.hexdigest()
 
 
-def _fingerprint(path: str, as_of: str) -> str:
-    h = hashlib.sha1(f"{os.path.abspath(path)}|{as_of}|{_code_digest()}".encode())
-    if os.path.isdir(path):
-        for name in sorted(os.listdir(path)):
-            st = os.stat(os.path.join(path, name))
-            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-    return h.hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and times of all files under ``path``, in any store that Spark reads."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    found, files = [], store.listFiles(folder, True)
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("\n".join([str(store.makeQualified(folder)), *sorted(found)]).encode()).hexdigest()
+
+
+def _fingerprint(spark: SparkSession, path: str, as_of: str) -> str:
+    return hashlib.sha1(f"{input_fingerprint(spark, path)}|{as_of}|{_code_digest()}".encode()).hexdigest()[:16]
 
 
 _SESSION_BUILDS: dict[tuple, Warehouse] = {}
@@ -268,8 +274,8 @@ STAGE_NAMES = [
 ]
 
 
-def warehouse_for(spark: SparkSession, feeds_path: str, as_of: str = DEFAULT_AS_OF) -> Warehouse:
-    """The warehouse built from the feeds under ``feeds_path``, built once per input.
+def warehouse_for(spark: SparkSession, feeds_path: str, as_of: str = DEFAULT_AS_OF, rebuild: bool = False) -> Warehouse:
+    """The warehouse built from the feeds under ``feeds_path``, built once per input, or anew with ``rebuild``.
 
     Reports call this: the first caller builds and publishes; later callers in
     the session (or any session sharing the checkpoint folder) reuse the
@@ -277,12 +283,12 @@ def warehouse_for(spark: SparkSession, feeds_path: str, as_of: str = DEFAULT_AS_
     code. Each build writes its stages inside its own version folder, so two
     sessions building at once never write to the same place.
     """
-    key = (id(spark), os.path.abspath(feeds_path), str(as_of))
-    if key in _SESSION_BUILDS:
+    digest = _fingerprint(spark, feeds_path, str(as_of))
+    key = (id(spark), digest)
+    if key in _SESSION_BUILDS and not rebuild:
         return _SESSION_BUILDS[key]
-    digest = _fingerprint(feeds_path, str(as_of))
     root = "/".join([checkpoint_root(spark), "careops", "warehouse", digest, "published"])
-    version = latest_version(spark, root)
+    version = None if rebuild else latest_version(spark, root)
     if version is not None:
         wh = load_published(spark, root, version)
         stage_root = f"{root}/v={version}/_stages"

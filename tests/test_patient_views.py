@@ -26,6 +26,10 @@ def test_journey_nests_the_cohort_views(spark, wh):
         assert tuple(j["summary"]) == tuple(patient_summary(wh, ids).where(F.col("id") == pid).first())[1:]
 
 
+def test_journey_without_ids_covers_every_patient(wh):
+    assert patient_journey(wh).count() == wh["Patients"].count()
+
+
 def test_unknown_ids_summarise_to_zeros(spark, wh):
     ids = spark.createDataFrame([(424242424,)], "id long")
     assert tuple(patient_summary(wh, ids).first()) == (424242424, 0, 0, 0, 0, 0)
