@@ -36,8 +36,8 @@ SLOTS = BANDS * SLOTS_IN_BAND
 CENTRES = 4
 #: Texts compared at once in the groups that this leaves in several parts, and shingles of them.
 BLOCK, COLUMNS = 512, 4096
-#: Up to so many pairs are sent to every task to fetch the bags; more are joined by a shuffle.
-BROADCAST_PAIRS = 500_000
+#: Up to so many ids or pairs are sent to every task to fetch texts and bags; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -131,12 +131,16 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "bag"])
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """``rows``, marked to be sent to every task if they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The pairs (a, b) whose bags overlap enough, by the bags themselves; only bags of some pair are shuffled."""
-    pairs = materialize(pairs, "pairs")
-    sent = F.broadcast if pairs.count() <= BROADCAST_PAIRS else lambda rows: rows
-    left = bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")).join(sent(pairs), "a")
-    right = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")).join(sent(pairs.select("b").distinct()), "b", "left_semi")
+    pairs = _sent(materialize(pairs, "pairs"))
+    left = bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")).join(pairs, "a")
+    right = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")).join(_sent(pairs.select("b").distinct()), "b", "left_semi")
     both = F.size(F.array_intersect("bag_a", "bag_b"))
     return left.join(right, "b").where(both >= THRESHOLD * (F.size("bag_a") + F.size("bag_b") - both)).select("a", "b")
 
@@ -219,7 +223,7 @@ def group_texts(df: DataFrame, text: str = "text") -> DataFrame:
     classes = materialize(signed.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "size", "bands")).alias("r")).select("h1", "h2", "r.*"), "classes")
     banded = classes.select("doc_id", "size", F.explode("bands").alias("key"))
     shared = materialize(banded.join(banded.groupBy("key").count().where("count > 1").select("key"), "key"), "candidates")
-    bags = materialize(worded(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")).mapInArrow(_bags, "doc_id long, bag array<int>"), "bags")
+    bags = materialize(worded(docs.join(_sent(shared.select("doc_id").distinct()), "doc_id", "left_semi")).mapInArrow(_bags, "doc_id long, bag array<int>"), "bags")
     parts = connected_components(shared.select("doc_id", "doc_id").limit(0))
     for compare in (lambda: _similar(_star(shared, parts), bags), lambda: _rest(shared, parts, bags)):
         found = materialize(compare(), "links")
