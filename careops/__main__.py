@@ -2,11 +2,13 @@
 
     python -m careops <job> <feeds_path> <output_path> [--format parquet|csv|json]
     spark-submit --py-files careops.zip careops/__main__.py <job> <feeds_path> <output_path>
+    python -m careops import_csv <csv_folder> <feeds_path>
     python -m careops --list
 
 The output path must not exist yet. ``job`` is a function name of :mod:`careops.jobs` (for example
 ``monthly_facility_revenue`` or ``warehouse_build``); ``feeds_path`` is the
-folder with the raw feeds and catalogs. The session's ``spark.checkpoint.dir``
+folder with the raw feeds and catalogs, which ``import_csv`` makes from CSV
+extracts. The session's ``spark.checkpoint.dir``
 must name a shared folder on a cluster.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from careops import jobs
 from careops.sources.export import export_csv, export_json
+from careops.sources.feeds import import_csv
 
 
 def job_names() -> list[str]:
@@ -40,10 +43,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(job_names()))
         return 0
-    if not (args.job and args.feeds_path and args.output_path) or args.job not in job_names():
+    if not (args.job and args.feeds_path and args.output_path) or args.job not in ["import_csv", *job_names()]:
         parser.print_usage(sys.stderr)
         return 2
     spark = SparkSession.builder.appName(f"careops-{args.job}").getOrCreate()
+    if args.job == "import_csv":
+        import_csv(spark, args.feeds_path, args.output_path)
+        return 0
     result = getattr(jobs, args.job)(spark, args.feeds_path)
     if args.format == "csv":
         export_csv(result, args.output_path)

@@ -10,6 +10,7 @@ from careops.functions.numeric import round_half_even
 from careops.functions.text import strip_ws
 from careops.operators.keys import assign_dense_ids, positions_in_group
 from careops.operators.visits import NOT_VIABLE
+from careops.session import materialize
 
 INVOICE_COLUMNS = [
     "InvoiceID", "AppointmentID", "PatientID", "InsuranceID", "FacilityID", "BillingStatus",
@@ -173,7 +174,7 @@ def allocate_line_items(
     )
     present = F.filter(lines, lambda x: x["present"])
     inv = inv.select("src_ord", "InvoiceID", present.alias("_lines"), F.size(present).alias("_n_lines"))
-    numbered = assign_dense_ids(inv, ["src_ord"], "_first_line", start=1, weight_col="_n_lines")
+    numbered = assign_dense_ids(materialize(inv, "charges"), "src_ord", "_first_line", start=1, weight_col="_n_lines")
     exploded = numbered.select("InvoiceID", "_first_line", F.posexplode("_lines").alias("_i", "_l"))
     return exploded.select(
         (F.col("_first_line") + F.col("_i")).cast("long").alias("LineItemID"),

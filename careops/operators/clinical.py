@@ -10,6 +10,7 @@ from careops.functions.numeric import round2
 from careops.functions.rules import DOSAGES, FREQUENCIES, acuity_level, drug_pool, lab_panel, procedure_family
 from careops.functions.text import strip_ws
 from careops.operators.keys import assign_dense_ids
+from careops.session import materialize
 
 PROCEDURE_COLUMNS = [
     "ProcedureRecordID", "SourceProcedureID", "ProcedureName", "AppointmentID",
@@ -45,7 +46,7 @@ def conform_procedures(procedure_feed: DataFrame, visit_ids: DataFrame) -> DataF
         F.coalesce(strip_ws(F.col("procedure_name")), F.lit("")).alias("ProcedureName"),
         F.col("appointment_id").alias("AppointmentID"),
     )
-    p = assign_dense_ids(p, ["src_ord"], "ProcedureRecordID", start=1)
+    p = assign_dense_ids(p, "src_ord", "ProcedureRecordID", start=1)
     return classify_procedure(p).select(*PROCEDURE_COLUMNS)
 
 
@@ -65,14 +66,14 @@ def backfill_procedures(matched_bills: DataFrame, procedures: DataFrame, first_n
         F.coalesce(strip_ws(F.col("items")), F.lit("")).alias("ProcedureName"),
         "AppointmentID",
     )
-    p = assign_dense_ids(p, ["_first_bill_ord"], "ProcedureRecordID", start=first_new_id)
+    p = assign_dense_ids(p, "_first_bill_ord", "ProcedureRecordID", start=first_new_id)
     return classify_procedure(p).select(*PROCEDURE_COLUMNS)
 
 
 def _visit_order(visits: DataFrame, feed_count: int) -> DataFrame:
     """Number visits in insertion order: feed visits by first src_ord, then slots by o."""
-    feed = assign_dense_ids(visits.where(F.col("_part") == 0), ["_ord"], "_seq", start=1)
-    slots = assign_dense_ids(visits.where(F.col("_part") == 1), ["_ord"], "_seq", start=feed_count + 1)
+    feed = assign_dense_ids(visits.where(F.col("_part") == 0), "_ord", "_seq", start=1)
+    slots = assign_dense_ids(visits.where(F.col("_part") == 1), "_ord", "_seq", start=feed_count + 1)
     return feed.unionByName(slots)
 
 
@@ -106,6 +107,7 @@ def derive_prescriptions(visits: DataFrame, as_of) -> DataFrame:
         .when(F.col("EndDate") >= as_of_d, F.lit("Active"))
         .otherwise(F.lit("Completed")),
     )
+    rx = materialize(rx, "prescribed")
     n_feed = rx.where(F.col("_part") == 0).count()
     rx = _visit_order(rx, n_feed).withColumnRenamed("_seq", "PrescriptionID")
     return rx.select(*PRESCRIPTION_COLUMNS)
@@ -162,5 +164,5 @@ def derive_lab_results(visits: DataFrame, lab_tests: DataFrame, as_of) -> DataFr
         ).alias("CollectedAt"),
         F.lit("Final").alias("ResultStatus"),
     )
-    labs = assign_dense_ids(labs, ["_ord"], "LabResultID", start=1)
+    labs = assign_dense_ids(labs, "_ord", "LabResultID", start=1)
     return labs.select(*LAB_COLUMNS)

@@ -7,7 +7,6 @@ holds a third of the table).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,84 +30,67 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: str, keep: Seq
     return agg.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *keep]])
 
 
+def cell_of(order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
+    """The cell of a row: a run of at most ``bucket_rows`` consecutive values of a long column."""
+    return F.shiftright(F.col(order_col).cast("long"), (bucket_rows - 1).bit_length())
+
+
 def running_counts(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    counters: dict[str, Column],
-    bucket_cols: Sequence[str] | None = None,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    df: DataFrame, order_col: str, counters: dict[str, Column], bucket_rows: int = DEFAULT_BUCKET_ROWS
 ) -> DataFrame:
     """Add, for each ``name -> weight`` in ``counters``, the running sum of the
-    weight in the order of ``order_cols`` (inclusive of the row itself).
+    weight in the order of ``order_col`` (inclusive of the row itself).
 
     With weight 1 on every row this is a 1-based row number; with a 0/1 flag
-    it numbers the flagged rows. The order key must be unique.
-
-    Method: cut the order into buckets, sum each bucket (a small aggregate),
-    turn the sums into starting offsets, broadcast them, and sum inside each
-    bucket with a window partitioned by bucket. Buckets are either
-    ``bucket_cols`` (which the caller guarantees are ordered consistently with
-    ``order_cols`` and bounded in size) or equal-width ranges of a single long
-    order column. In the second case, because the key is unique, a bucket never
-    holds more keys than its width, and the number of buckets (the broadcast
-    size) is about rows / ``bucket_rows``.
+    it numbers the flagged rows. ``order_col`` is a unique long.
+
+    Method: the values of the order key are cut into cells of ``bucket_rows``
+    (a power of two) and the cells into blocks of as many cells. Weights are
+    summed per cell and per block, the sums give each cell's start, and a
+    window sums inside the cell. As the key is unique, no cell or block holds
+    more than ``bucket_rows`` entries, however the values are spread: one id
+    far above all others gets a cell of its own. Only the blocks meet in one
+    task, at most 2**22 of them over all 64-bit keys at the default size.
+
+    ``df`` is read twice; write it first if it is costly to compute.
     """
-    order_cols = list(order_cols)
-    names = list(counters)
-    if bucket_cols is None:
-        if len(order_cols) != 1:
-            raise ValueError("give bucket_cols when ordering by more than one column")
-        o = F.col(order_cols[0])
-        stats = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if stats is None or stats["n"] == 0:
-            return df.select("*", *[F.lit(None).cast("long").alias(n) for n in names])
-        lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-        n_buckets = max(1, math.ceil(n / bucket_rows))
-        width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-        bucketed = df.withColumn("_bkt", F.floor((o - F.lit(lo)) / F.lit(width)).cast("long"))
-        bcols = ["_bkt"]
-    else:
-        bucketed = df
-        bcols = list(bucket_cols)
-    wcols = {n: f"_w_{i}" for i, n in enumerate(names)}
-    bucketed = bucketed.select("*", *[counters[n].cast("long").alias(wcols[n]) for n in names])
-    sums = bucketed.groupBy(*bcols).agg(*[F.sum(wcols[n]).alias(f"_s_{wcols[n]}") for n in names])
-    # One row per bucket (bounded above), so a single ordered window over it is cheap.
-    cum = Window.orderBy(*bcols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sums.select(
-        *bcols,
-        *[(F.sum(f"_s_{wcols[n]}").over(cum) - F.col(f"_s_{wcols[n]}")).alias(f"_o_{wcols[n]}") for n in names],
-    )
-    inner = Window.partitionBy(*bcols).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    weights = {name: f"_w_{i}" for i, name in enumerate(counters)}
+    earlier = (Window.unboundedPreceding, -1)
+    rows = df.select(
+        "*", cell_of(order_col, bucket_rows).alias("_cell"),
+        *[counters[name].cast("long").alias(w) for name, w in weights.items()],
     )
-    out = bucketed.join(F.broadcast(offsets), on=bcols, how="inner").select(
-        "*", *[(F.col(f"_o_{wcols[n]}") + F.sum(wcols[n]).over(inner)).cast("long").alias(n) for n in names]
+    cells = rows.groupBy("_cell").agg(*[F.sum(w).alias(w) for w in weights.values()])
+    cells = cells.withColumn("_block", cell_of("_cell", bucket_rows))
+    blocks = cells.groupBy("_block").agg(*[F.sum(w).alias(w) for w in weights.values()])
+    across = Window.orderBy("_block").rowsBetween(*earlier)
+    blocks = blocks.select("_block", *[F.coalesce(F.sum(w).over(across), F.lit(0)).alias(f"_b{w}") for w in weights.values()])
+    in_block = Window.partitionBy("_block").orderBy("_cell").rowsBetween(*earlier)
+    cells = cells.select("_cell", "_block", *[F.coalesce(F.sum(w).over(in_block), F.lit(0)).alias(f"_c{w}") for w in weights.values()])
+    starts = cells.join(blocks, "_block").select("_cell", *[(F.col(f"_b{w}") + F.col(f"_c{w}")).alias(f"_s{w}") for w in weights.values()])
+    in_cell = Window.partitionBy("_cell").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = rows.select(*df.columns, "_cell", *[F.sum(w).over(in_cell).alias(w) for w in weights.values()])
+    return summed.join(starts, "_cell").select(
+        *df.columns, *[(F.col(f"_s{w}") + F.col(w)).cast("long").alias(name) for name, w in weights.items()]
     )
-    drop = [f"_o_{w}" for w in wcols.values()] + list(wcols.values())
-    if bucket_cols is None:
-        drop.append("_bkt")
-    return out.drop(*drop)
 
 
 def assign_dense_ids(
     df: DataFrame,
-    order_cols: Sequence[str],
+    order_col: str,
     id_col: str,
     start: int = 1,
     weight_col: str | None = None,
-    bucket_cols: Sequence[str] | None = None,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in the order of ``order_cols``, with no gaps.
+    """Number rows ``start, start+1, ...`` in the order of ``order_col``, with no gaps.
 
-    The order key must be unique. With ``weight_col`` each row reserves that many
+    The order key is a unique long. With ``weight_col`` each row reserves that many
     consecutive ids and ``id_col`` is the first of them (line items per bill).
     See :func:`running_counts` for how this avoids a global sort.
     """
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    counted = running_counts(df.withColumn("_own_w", weight), order_cols, {"_run": F.col("_own_w")},
-                             bucket_cols=bucket_cols, bucket_rows=bucket_rows)
+    counted = running_counts(df.withColumn("_own_w", weight), order_col, {"_run": F.col("_own_w")}, bucket_rows)
     return counted.withColumn(id_col, (F.lit(start) + F.col("_run") - F.col("_own_w")).cast("long")).drop(
         "_run", "_own_w"
     )
@@ -151,4 +133,4 @@ def positions_in_group(
 
 def rank_column(df: DataFrame, order_col: str, rank_col: str = "rank0") -> DataFrame:
     """0-based rank of a unique long column in ascending order (a positional index)."""
-    return assign_dense_ids(df, [order_col], rank_col, start=0)
+    return assign_dense_ids(df, order_col, rank_col, start=0)

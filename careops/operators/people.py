@@ -114,8 +114,8 @@ def assign_coverage(patients: DataFrame, plans: DataFrame) -> DataFrame:
     base = base.join(F.broadcast(plan_pos), on="_plan_pos", how="left").withColumnRenamed("plan_id", "InsuranceID")
     feed = base.where("_is_feed")
     n_feed = feed.count()
-    feed = assign_dense_ids(feed, ["_first_ord"], "CoverageID", start=1)
-    extra = assign_dense_ids(base.where(~F.col("_is_feed")), ["PatientID"], "CoverageID", start=n_feed + 1)
+    feed = assign_dense_ids(feed, "_first_ord", "CoverageID", start=1)
+    extra = assign_dense_ids(base.where(~F.col("_is_feed")), "PatientID", "CoverageID", start=n_feed + 1)
     return feed.unionByName(extra).select(*COVERAGE_COLUMNS)
 
 

@@ -169,5 +169,5 @@ def backfill_visits(
         F.lit("Completed").alias("AppointmentStatus"),
         F.lit(CHANNEL_DEFAULT).alias("EncounterChannel"),
     )
-    out = assign_dense_ids(out, ["_first_bill_ord"], "AppointmentID", start=first_new_id)
+    out = assign_dense_ids(out, "_first_bill_ord", "AppointmentID", start=first_new_id)
     return out.select(*APPOINTMENT_COLUMNS, "_first_bill_ord")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from careops.session import materialize
+
 
 def _schema(*cols: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in cols])
@@ -141,7 +143,9 @@ EXTRACT_HEADERS: dict[str, dict[str, str]] = {
 }
 
 
-def read_raw_csv(spark: SparkSession, path: str, feed: str, headers: dict[str, str] | None = None) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, feed: str, headers: dict[str, str] | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read a headered, quoted CSV extract as one of the five feeds.
 
     Columns are found by the extract's header names (``headers``, default
@@ -149,8 +153,12 @@ def read_raw_csv(spark: SparkSession, path: str, feed: str, headers: dict[str, s
 
     Fields are read as text (doubled quotes unescaped, empty text kept as ''),
     cast to the feed schema by name, and numbered in file order: ``src_ord``
-    follows (file name, byte offset of the row's split, position inside it),
-    which is stable across runs and independent of partitioning.
+    follows the file name and the row's place in the file. The parsed rows are
+    written once under the checkpoint folder.
+
+    A quoted field may hold line breaks, so one task reads a whole file; split
+    large extracts into several files. With ``line_breaks=False`` no field may
+    hold one, and Spark splits large files itself.
     """
     schema = FEED_SCHEMAS[feed]
     wanted = [f for f in schema.fields if f.name != "src_ord"]
@@ -159,6 +167,7 @@ def read_raw_csv(spark: SparkSession, path: str, feed: str, headers: dict[str, s
         .option("escape", '"')
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
+        .option("multiLine", line_breaks)
         .csv(path)
     )
     names = headers or EXTRACT_HEADERS[feed]
@@ -180,11 +189,24 @@ def read_raw_csv(spark: SparkSession, path: str, feed: str, headers: dict[str, s
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    from careops.operators.keys import assign_dense_ids
-
-    # A split (file, block start) is at most one input partition, so it is a
-    # bounded bucket; rows inside it keep their read order in ``_mono``.
-    numbered = assign_dense_ids(
-        ordered, ["_file", "_block", "_mono"], "src_ord", start=0, bucket_cols=["_file", "_block"]
-    )
+    # A file split is read in order by one task, which numbers its rows without gaps.
+    rows = materialize(ordered, feed)
+    split = ["_file", "_block"]
+    splits = rows.groupBy(*split).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1))
+    starts = splits.select(*split, (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = rows.join(starts, split).withColumn("src_ord", F.col("_mono") + F.col("_shift"))
     return numbered.select("src_ord", *[f.name for f in wanted])
+
+
+def import_csv(spark: SparkSession, source: str, target: str) -> None:
+    """Write the CSV extracts under ``source`` as the Parquet tables under ``target`` that all jobs read.
+
+    ``source`` holds a file or folder per feed (``patient_feed.csv`` ...) and per
+    catalog (``facility_dim.csv`` ..., with the catalog's own column names).
+    """
+    for name in FEED_SCHEMAS:
+        read_raw_csv(spark, f"{source}/{name}.csv", name).write.mode("errorifexists").parquet(f"{target}/{name}.parquet")
+    for name, schema in CATALOG_SCHEMAS.items():
+        catalog = spark.read.schema(schema).options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+        catalog.csv(f"{source}/{name}.csv").write.mode("errorifexists").parquet(f"{target}/{name}.parquet")

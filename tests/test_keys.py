@@ -1,13 +1,13 @@
 import random
 
-from careops.operators.keys import assign_dense_ids, first_per_key, positions_in_group
+from careops.operators.keys import assign_dense_ids, cell_of, first_per_key, positions_in_group
 
 
 def test_dense_ids_match_sorted_order(spark):
     rnd = random.Random(1)
     keys = rnd.sample(range(10, 100000), 3000)
     df = spark.createDataFrame([(k, rnd.randint(1, 5)) for k in keys], "k long, w long")
-    out = assign_dense_ids(df, ["k"], "id", start=7, weight_col="w", bucket_rows=64).collect()
+    out = assign_dense_ids(df, "k", "id", start=7, weight_col="w", bucket_rows=64).collect()
     got = {r["k"]: r["id"] for r in out}
     expected, nxt = {}, 7
     for k in sorted(keys):
@@ -16,11 +16,19 @@ def test_dense_ids_match_sorted_order(spark):
     assert got == expected
 
 
+def test_an_id_far_above_the_others_leaves_buckets_small(spark):
+    keys = [*range(-50, 5000, 3), 9_000_000_000_000_000_001]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "k long")
+    assert df.groupBy(cell_of("k", 64)).count().agg({"count": "max"}).first()[0] <= 64
+    got = {r["k"]: r["id"] for r in assign_dense_ids(df, "k", "id", bucket_rows=64).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(keys)}
+
+
 def test_dense_ids_single_and_empty(spark):
     one = spark.createDataFrame([(5,)], "k long")
-    assert [r["id"] for r in assign_dense_ids(one, ["k"], "id", start=1).collect()] == [1]
+    assert [r["id"] for r in assign_dense_ids(one, "k", "id", start=1).collect()] == [1]
     empty = spark.createDataFrame([], "k long")
-    assert assign_dense_ids(empty, ["k"], "id").count() == 0
+    assert assign_dense_ids(empty, "k", "id").count() == 0
 
 
 def test_positions_in_group_with_hot_group(spark):
@@ -61,7 +69,7 @@ def test_running_counts_number_flagged_rows(spark):
     keys = rnd.sample(range(0, 50000), 2000)
     rows = [(k, rnd.random() < 0.3, rnd.random() < 0.6) for k in keys]
     df = spark.createDataFrame(rows, "k long, a boolean, b boolean")
-    out = running_counts(df, ["k"], {"n": F.lit(1), "na": F.col("a").cast("long"), "nb": F.col("b").cast("long")},
+    out = running_counts(df, "k", {"n": F.lit(1), "na": F.col("a").cast("long"), "nb": F.col("b").cast("long")},
                          bucket_rows=100).collect()
     got = {r["k"]: (r["n"], r["na"], r["nb"]) for r in out}
     n = na = nb = 0
