@@ -60,8 +60,9 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per rule (``pk:T``, ``fk:T.C``, ``nn:T.C``) with its violation count.
 
     Each table is aggregated once by its key, which yields both the duplicate
-    and null counts; the foreign keys pointing at one parent are checked
-    together with a single left-anti join against that parent's keys.
+    and null counts. References are counted per foreign key and value first, so
+    a doctor with a tenth of all visits is one row of the left-anti join that
+    checks all foreign keys of a parent.
     """
     spark = next(iter(tables.values())).sparkSession
     parts: list[DataFrame] = []
@@ -88,7 +89,8 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
             )
             refs = r if refs is None else refs.unionByName(r)
         keys = tables[parent].select(F.col(PRIMARY_KEYS[parent]).alias("_k")).distinct()
-        orphans = refs.join(keys, "_k", "left_anti").groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
+        counted = refs.groupBy("rule", "_k").agg(F.count(F.lit(1)).alias("_n"))
+        orphans = counted.join(keys, "_k", "left_anti").groupBy("rule").agg(F.sum("_n").alias("violations"))
         names = spark.createDataFrame([(f"fk:{c}.{k}",) for c, k in links], "rule string")
         parts.append(names.join(orphans, "rule", "left"))
     out = parts[0]
