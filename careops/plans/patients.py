@@ -153,14 +153,19 @@ def ranked_timeline(wh: Tables, ids: DataFrame | None = None, k: int = 18) -> Da
 def patient_summary(wh: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Visit, procedure, lab and prescription counts and total billed per patient id."""
     cohort = _cohort(wh, ids)
-    visits = wh["Appointments"].groupBy("PatientID").agg(F.count(F.lit(1)).alias("appointments"))
-    procs_per_visit = wh["MedicalProcedures"].groupBy("AppointmentID").agg(F.count(F.lit(1)).alias("_n"))
-    procs = procs_per_visit.join(wh["Appointments"].select("AppointmentID", "PatientID"), "AppointmentID").groupBy(
-        "PatientID"
-    ).agg(F.sum("_n").alias("procedures"))
-    labs = wh["LabResults"].groupBy("PatientID").agg(F.count(F.lit(1)).alias("labs"))
-    meds = wh["Prescriptions"].groupBy("PatientID").agg(F.count(F.lit(1)).alias("medications"))
-    billed = wh["Invoices"].groupBy("PatientID").agg(F.sum("TotalCharge").alias("billed"))
+
+    def facts(table: str) -> DataFrame:
+        rows = wh[table]
+        return rows if ids is None else rows.join(cohort, rows["PatientID"] == cohort["id"], "left_semi")
+
+    appts = facts("Appointments").select("AppointmentID", "PatientID")
+    visits = appts.groupBy("PatientID").agg(F.count(F.lit(1)).alias("appointments"))
+    procs = wh["MedicalProcedures"].select("AppointmentID").join(appts, "AppointmentID").groupBy("PatientID").agg(
+        F.count(F.lit(1)).alias("procedures")
+    )
+    labs = facts("LabResults").groupBy("PatientID").agg(F.count(F.lit(1)).alias("labs"))
+    meds = facts("Prescriptions").groupBy("PatientID").agg(F.count(F.lit(1)).alias("medications"))
+    billed = facts("Invoices").groupBy("PatientID").agg(F.sum("TotalCharge").alias("billed"))
     out = cohort
     for part in [visits, procs, labs, meds, billed]:
         out = out.join(part.withColumnRenamed("PatientID", "id"), "id", "left")
@@ -173,8 +178,6 @@ def patient_journey(wh: Tables, ids: DataFrame | None = None, k: int = 18) -> Da
 
     Without ``ids`` every patient gets a row.
     """
-    if ids is None:
-        ids = wh["Patients"].select(F.col("PatientID").alias("id"))
     profile = patient_profile(wh, ids)
     summary = patient_summary(wh, ids)
     events = ranked_timeline(wh, ids, k)

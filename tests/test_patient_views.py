@@ -30,6 +30,15 @@ def test_journey_without_ids_covers_every_patient(wh):
     assert patient_journey(wh).count() == wh["Patients"].count()
 
 
+def test_summary_of_a_cohort_reads_only_its_facts(spark, wh):
+    everyone = {r["id"]: r for r in patient_summary(wh).collect()}
+    chosen = sorted(everyone)[::40]
+    cohort = patient_summary(wh, spark.createDataFrame([(i,) for i in chosen], "id long"))
+    assert {r["id"]: r for r in cohort.collect()} == {i: everyone[i] for i in chosen}
+    plan = cohort._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") >= 5
+
+
 def test_unknown_ids_summarise_to_zeros(spark, wh):
     ids = spark.createDataFrame([(424242424,)], "id long")
     assert tuple(patient_summary(wh, ids).first()) == (424242424, 0, 0, 0, 0, 0)
