@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from careops import DEFAULT_AS_OF
 from careops.operators import quality
-from careops.plans import analytics, dashboard, intake, patients, raw_reports, reports
-from careops.plans.warehouse import input_fingerprint, table_counts, warehouse_for
-from careops.session import scratch_path
+from careops.plans import analytics, dashboard, follow_up, intake, panels, patients, raw_reports, reports
+from careops.plans.changes import warehouse_changes
+from careops.plans.warehouse import build_warehouse, input_fingerprint, table_counts, table_sizes, warehouse_for
+from careops.session import materialize, scratch_path
 from careops.sources.export import export_csv, export_json, read_report_csv, read_report_json
-from careops.sources.feeds import read_feeds, read_requests
+from careops.sources.feeds import import_csv, read_feeds, read_requests, table_path
+from careops.streaming.facility_board import start_facility_board
+from careops.streaming.intake import read_epoch, read_request_stream, start_hourly_counts, start_intake_stream
 
 
 def _wh(spark: SparkSession, path: str):
@@ -95,6 +98,18 @@ def invoice_line_items(spark, path):
     return _t(spark, path)["InvoiceLineItems"]
 
 
+def warehouse_change_report(spark, path, as_of="2026-05-09"):
+    """What a rebuild at the reporting date ``as_of`` would change; the published warehouse stays as it is."""
+    return warehouse_changes(_t(spark, path), build_warehouse(read_feeds(spark, path), as_of).tables)
+
+
+def csv_warehouse_build(spark, path):
+    """Build and publish the warehouse from CSV extracts (``patient_feed.csv`` ...) and report the size of each table."""
+    imported = scratch_path(spark, "csv-import")
+    import_csv(spark, path, imported)
+    return table_sizes(warehouse_for(spark, imported, rebuild=True).tables)
+
+
 # --- audits -----------------------------------------------------------------------------
 
 def constraint_audit(spark, path):
@@ -251,6 +266,33 @@ def invoice_charge_quantiles(spark, path):
     return analytics.invoice_charge_quantiles(_t(spark, path))
 
 
+def dashboard_slices(spark, path):
+    """All slices of the dashboard overview, written as a table for the dashboard to read."""
+    return materialize(panels.dashboard_slices(_t(spark, path)), "dashboard_slices")
+
+
+def dashboard_refresh(
+    spark, path, facility_id="5", specialty="Emergency Medicine", patient_id="", text="bel", as_of=DEFAULT_AS_OF
+):
+    """All dashboard panels for one user's choices; blank filters are off."""
+    tables = warehouse_for(spark, path, as_of).tables
+    return panels.dashboard_refresh(tables, dashboard.Slice(facility_id, specialty), patient_id, text, as_of)
+
+
+# --- follow-up --------------------------------------------------------------------------
+
+def payer_aging(spark, path):
+    return follow_up.payer_aging(_t(spark, path))
+
+
+def readmission_within_30_days(spark, path):
+    return follow_up.readmissions(_t(spark, path))
+
+
+def open_lab_alerts(spark, path):
+    return follow_up.open_lab_alerts(_t(spark, path))
+
+
 # --- patient views ----------------------------------------------------------------------
 
 def featured_patients(spark, path):
@@ -375,27 +417,34 @@ def encounter_intake_batch(spark, path):
     return _intake(spark, path)[1]
 
 
-def encounter_intake_stream(spark, path):
-    """Apply the submissions as a stream (one micro-batch per file) and return all receipts."""
-    from careops.sources.feeds import table_path
-    from careops.streaming.intake import read_request_stream, start_intake_stream
+def resubmitted_encounters(spark, path):
+    return intake.resubmitted_encounters(read_requests(spark, path), _intake(spark, path)[0])
+
 
-    base = _t(spark, path)
+def _request_stream(spark, path, inbox, files_per_batch):
+    return read_request_stream(spark, inbox or table_path(path, "encounter_requests"), int(files_per_batch))
+
+
+def encounter_intake_stream(spark, path, inbox=None, files_per_batch=1):
+    """Apply the submissions (in ``inbox``, if given) as a stream and return all receipts."""
     run = scratch_path(spark, "intake-stream")
-    stream = read_request_stream(spark, table_path(path, "encounter_requests"), files_per_batch=1)
-    q = start_intake_stream(stream, base, f"{run}/log", f"{run}/checkpoint")
-    q.awaitTermination()
+    stream = _request_stream(spark, path, inbox, files_per_batch)
+    start_intake_stream(stream, _t(spark, path), f"{run}/log", f"{run}/checkpoint").awaitTermination()
     return intake.receipts_of(spark, f"{run}/log")
 
 
-def intake_hourly_counts_stream(spark, path):
+def intake_hourly_counts_stream(spark, path, inbox=None, files_per_batch=1):
     """Run the hourly intake monitor over the submissions and return its table."""
-    from careops.sources.feeds import table_path
-    from careops.streaming.intake import read_hourly_counts, read_request_stream, start_hourly_counts
-
     f = read_feeds(spark, path)
     run = scratch_path(spark, "intake-hourly")
-    stream = read_request_stream(spark, table_path(path, "encounter_requests"), files_per_batch=1)
-    q = start_hourly_counts(stream, f.plan_dim, f.facility_dim, f.medication_dim, f"{run}/counts", f"{run}/checkpoint")
-    q.awaitTermination()
-    return read_hourly_counts(spark, f"{run}/counts")
+    stream = _request_stream(spark, path, inbox, files_per_batch)
+    start_hourly_counts(stream, f.plan_dim, f.facility_dim, f.medication_dim, f"{run}/counts", f"{run}/checkpoint").awaitTermination()
+    return read_epoch(spark, f"{run}/counts")
+
+
+def live_facility_board(spark, path, inbox=None, files_per_batch=1):
+    """Apply the submissions as a stream, keep the facility board current, and return it as it stands at the end."""
+    run = scratch_path(spark, "facility-board")
+    stream = _request_stream(spark, path, inbox, files_per_batch)
+    start_facility_board(stream, _t(spark, path), f"{run}/log", f"{run}/board", f"{run}/checkpoint").awaitTermination()
+    return read_epoch(spark, f"{run}/board")

@@ -865,3 +865,93 @@ ORACLE_SQL.update({
            FROM Invoices i JOIN Facilities f USING (FacilityID) GROUP BY 1, 2"""
     ),
 })
+
+_REQUEST_TEXTS = [
+    "first_name", "last_name", "facility_id", "specialty", "appointment_date", "appointment_time", "visit_type", "status",
+    "insurance_id", "email", "date_of_birth", "sex", "city", "state_code", "procedure_name", "bill_amount", "medication_id",
+    "lab_flag", "lab_test_name",
+]
+
+ORACLE_SQL.update({
+    "payer_aging": _wh(
+        f"""SELECT p.PayerName AS payer,
+                   CASE WHEN age < 0 THEN 'not issued' WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60'
+                        WHEN age <= 90 THEN '61-90' WHEN age <= 120 THEN '91-120' ELSE 'over 120' END AS age_band,
+                   count(*) AS open_invoices, CAST(sum(TotalCharge) AS BIGINT) AS open_balance,
+                   CAST(sum(InsuranceCovered) AS BIGINT) AS payer_share,
+                   CAST(sum(PatientResponsibility) AS BIGINT) AS patient_share, min(IssuedAt) AS oldest_issue
+            FROM (SELECT *, date_diff('day', IssuedAt, {AS_OF}) AS age FROM Invoices WHERE BillingStatus <> 'Settled')
+            JOIN InsurancePlans p USING (InsuranceID) GROUP BY 1, 2"""
+    ),
+    "readmission_within_30_days": _wh(
+        """, done AS (SELECT * FROM Appointments WHERE AppointmentStatus = 'Completed'),
+           days AS (SELECT DISTINCT PatientID, AppointmentDate AS day FROM done),
+           marked AS (SELECT a.*, EXISTS (SELECT 1 FROM days b WHERE b.PatientID = a.PatientID
+                                          AND b.day - a.AppointmentDate BETWEEN 1 AND 30) AS followed FROM done a)
+           SELECT m.FacilityID AS facility_id, d.Specialization AS specialty, f.FacilityName AS facility,
+                  count(*) AS completed_visits, CAST(count(*) FILTER (followed) AS BIGINT) AS followed_visits,
+                  count(DISTINCT m.PatientID) FILTER (followed) AS patients,
+                  count(*) FILTER (followed) / count(*) AS readmission_rate
+           FROM marked m JOIN Doctors d USING (DoctorID) JOIN Facilities f ON f.FacilityID = m.FacilityID GROUP BY 1, 2, 3"""
+    ),
+    "open_lab_alerts": _wh(
+        f"""SELECT l.LabResultID AS id, l.PatientID AS patientId, p.FirstName || ' ' || p.LastName AS patient,
+                   f.FacilityName AS facility, l.TestName AS testName, l.ResultFlag AS flag,
+                   CAST(l.CollectedAt AS DATE) AS collectedOn,
+                   CAST(date_diff('day', CAST(l.CollectedAt AS DATE), {AS_OF}) AS BIGINT) AS daysOpen,
+                   (SELECT min(AppointmentDate) FROM Appointments a WHERE a.PatientID = l.PatientID
+                    AND AppointmentStatus IN ('Scheduled', 'Confirmed')) AS nextVisit
+            FROM LabResults l LEFT JOIN Patients p ON p.PatientID = l.PatientID LEFT JOIN Facilities f ON f.FacilityID = l.FacilityID
+            WHERE l.ResultFlag IN ('Attention', 'Critical') AND NOT EXISTS (
+              SELECT 1 FROM Appointments a WHERE a.PatientID = l.PatientID AND a.AppointmentStatus = 'Completed'
+              AND a.AppointmentDate > CAST(l.CollectedAt AS DATE))"""
+    ),
+    "dashboard_slices": _wh(
+        f""", visits AS (SELECT a.*, d.Specialization AS spec FROM Appointments a JOIN Doctors d USING (DoctorID)),
+            slices AS (SELECT DISTINCT FacilityID AS f, spec AS s FROM visits WHERE spec IS NOT NULL
+                       UNION SELECT FacilityID, NULL FROM visits
+                       UNION SELECT NULL, spec FROM visits WHERE spec IS NOT NULL UNION SELECT NULL, NULL),
+            held AS (SELECT * FROM slices JOIN visits ON (f IS NULL OR f = FacilityID) AND (s IS NULL OR s = spec)),
+            v AS (SELECT f, s, count(*) AS n, count(*) FILTER (AppointmentDate >= {AS_OF}) AS later,
+                         count(*) FILTER (AppointmentStatus = 'Completed') AS done FROM held GROUP BY 1, 2),
+            i AS (SELECT f, s, sum(TotalCharge) AS gross, avg(CAST(TotalCharge AS DOUBLE)) AS mean,
+                         avg(CASE WHEN TotalCharge > 0 THEN CAST(InsuranceCovered AS DOUBLE) / TotalCharge END) AS rate
+                  FROM held JOIN Invoices USING (AppointmentID) GROUP BY 1, 2),
+            l AS (SELECT f, s, count(*) AS alerts FROM held JOIN LabResults USING (AppointmentID)
+                  WHERE ResultFlag IN ('Attention', 'Critical') GROUP BY 1, 2),
+            billed AS (SELECT AppointmentID, sum(TotalCharge) AS charge FROM Invoices GROUP BY 1),
+            ranked AS (SELECT *, row_number() OVER (PARTITION BY f, s ORDER BY revenue DESC, n DESC, FacilityID) AS place
+                       FROM (SELECT f, s, FacilityID, count(*) AS n, coalesce(sum(charge), 0) AS revenue
+                             FROM held LEFT JOIN billed USING (AppointmentID) GROUP BY 1, 2, 3))
+            SELECT v.f AS facility_id, v.s AS specialty, v.n AS totalAppointments, v.later AS scheduledVisits,
+                   v.done AS completedVisits, CAST(coalesce(i.gross, 0) AS BIGINT) AS grossRevenue,
+                   coalesce(i.mean, 0) AS avgInvoice, coalesce(i.rate, 0) AS coverageRate, coalesce(l.alerts, 0) AS abnormalLabs,
+                   x.FacilityName AS facility, r.n AS visitCount, CAST(r.revenue AS BIGINT) AS revenue
+            FROM v LEFT JOIN i ON v.f IS NOT DISTINCT FROM i.f AND v.s IS NOT DISTINCT FROM i.s
+            LEFT JOIN l ON v.f IS NOT DISTINCT FROM l.f AND v.s IS NOT DISTINCT FROM l.s
+            JOIN ranked r ON v.f IS NOT DISTINCT FROM r.f AND v.s IS NOT DISTINCT FROM r.s AND r.place = 1
+            JOIN Facilities x ON x.FacilityID = r.FacilityID"""
+    ),
+    "resubmitted_encounters": _intake(
+        f""", bills AS (SELECT src_ord, bill_amount, printf('demo-%06d', (SELECT demo FROM maxima) + row_number() OVER (ORDER BY src_ord)) AS bill
+                        FROM accepted WHERE bill_amount > 0),
+            firsts AS (SELECT src_ord, min(src_ord) OVER (PARTITION BY {', '.join(_REQUEST_TEXTS)}) AS first_src_ord FROM encounter_requests)
+            SELECT a.src_ord, first_src_ord, a.PatientID AS patientId, a.AppointmentID AS appointmentId, bill AS invoiceId,
+                   coalesce(b.bill_amount, 0) AS surplus_charge
+            FROM accepted a JOIN firsts USING (src_ord) LEFT JOIN bills b USING (src_ord) WHERE a.src_ord > first_src_ord"""
+    ),
+    "live_facility_board": _intake(
+        f""", v AS (SELECT FacilityID, AppointmentDate AS day, AppointmentStatus AS status FROM Appointments
+                    UNION ALL SELECT facility_id, appointment_date, status FROM accepted),
+            i AS (SELECT FacilityID, TotalCharge AS charge FROM Appointments JOIN (SELECT AppointmentID, TotalCharge FROM Invoices) USING (AppointmentID)
+                  UNION ALL SELECT facility_id, bill_amount FROM accepted WHERE bill_amount > 0),
+            l AS (SELECT FacilityID, ResultFlag AS flag FROM LabResults UNION ALL SELECT facility_id, lab_flag FROM accepted)
+            SELECT f.FacilityID AS facility_id, f.FacilityName AS facility,
+                   (SELECT count(*) FROM v WHERE v.FacilityID = f.FacilityID) AS totalAppointments,
+                   (SELECT count(*) FROM v WHERE v.FacilityID = f.FacilityID AND day >= {AS_OF}) AS scheduledVisits,
+                   (SELECT count(*) FROM v WHERE v.FacilityID = f.FacilityID AND status = 'Completed') AS completedVisits,
+                   CAST((SELECT coalesce(sum(charge), 0) FROM i WHERE i.FacilityID = f.FacilityID) AS BIGINT) AS grossRevenue,
+                   (SELECT count(*) FROM l WHERE l.FacilityID = f.FacilityID AND flag IN ('Attention', 'Critical')) AS abnormalLabs
+            FROM Facilities f"""
+    ),
+})

@@ -171,6 +171,18 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count, text_length): rows and characters in all string columns of the twelve tables."""
+    out = None
+    for name in TABLE_NAMES:
+        texts = [F.coalesce(F.length(c), F.lit(0)).cast("long") for c, kind in tables[name].dtypes if kind == "string"]
+        length = sum(texts, F.lit(0).cast("long"))
+        row = tables[name].agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(length), F.lit(0)).alias("text_length"))
+        row = row.select(F.lit(name).alias("table_name"), "row_count", "text_length")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 class AuditFailed(RuntimeError):
     """Raised when a build breaks a warehouse constraint; nothing is published."""
 

@@ -154,7 +154,8 @@ def read_raw_csv(
     Fields are read as text (doubled quotes unescaped, empty text kept as ''),
     cast to the feed schema by name, and numbered in file order: ``src_ord``
     follows the file name and the row's place in the file. The parsed rows are
-    written once under the checkpoint folder.
+    written once under the checkpoint folder. A row whose date, amount or id (but
+    for the procedure code) is missing or malformed stops the import.
 
     A quoted field may hold line breaks, so one task reads a whole file; split
     large extracts into several files. With ``line_breaks=False`` no field may
@@ -178,11 +179,12 @@ def read_raw_csv(
         c = F.col(f"`{header if header.lower() in present else f.name}`")
         if isinstance(f.dataType, StringType):
             cols.append(F.coalesce(c, F.lit("")).alias(f.name))
-        elif isinstance(f.dataType, DateType):
-            cols.append(F.to_date(F.trim(c), "yyyy-MM-dd").alias(f.name))
+        elif f.name == "procedure_id":
+            cols.append(F.trim(c).try_cast(f.dataType).alias(f.name))
         else:
-            cols.append(F.trim(c).try_cast(f.dataType).alias(f.name) if f.nullable and f.name == "procedure_id"
-                        else F.trim(c).cast(f.dataType).alias(f.name))
+            value = F.to_date(F.trim(c), "yyyy-MM-dd") if isinstance(f.dataType, DateType) else F.trim(c).cast(f.dataType)
+            missing = F.raise_error(F.lit(f"{feed}: a row has no {header}")).cast(f.dataType)
+            cols.append(F.coalesce(value, missing).alias(f.name))
     ordered = raw.select(
         *cols,
         F.col("_metadata.file_path").alias("_file"),
