@@ -1,15 +1,18 @@
 """Removal of passages that a later document shares with an earlier one, line by line.
 
-Documents are paired through the lines they share: each line leads from every
-document that holds it to the earliest one. That gives one pair per line and
-document however common a line is, and a passage that many documents share is
-traced to its first appearance. Rare lines lead to the true source; a line that
-is common on its own counts only as part of a longer passage.
-
-The lines of a pair are then aligned by patience diff: lines that occur once in
-both anchor the alignment, in the longest run that keeps their order, and each
-anchor grows over equal neighbours. Aligned blocks of enough words are deleted
-from the later document.
+Passages are found in two ways. Every shortest run of lines that has enough words
+is looked up by its hash among the runs of all documents, and goes if an earlier
+document holds it anywhere. Longer passages consist of such runs, so they go
+whole, from whatever documents their lines first came, however often they occur
+and in whatever order.
+
+A passage into which the earlier document has inserted lines is no such run. For
+these, documents are paired through the lines they share: each line leads from
+every document that holds it to the earliest one, which gives one pair per line
+and document however common a line is. The lines of a pair are aligned by
+patience diff: lines that occur once in both anchor the alignment, in the longest
+run that keeps their order, and each anchor grows over equal neighbours. Aligned
+blocks of enough words are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,8 @@ from careops.session import materialize
 
 #: Words in the shortest passage that is deleted.
 BLOCK_WORDS = 25
+#: Runs are hashed as polynomials over this prime field, so each takes one step however long it is.
+PRIME, BASE = (1 << 127) - 1, 0x5851F42D4C957F2D14057B7EF767814F
 
 
 def patience_blocks(first: list[int], second: list[int]) -> list[tuple[int, int]]:
@@ -83,6 +89,55 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+def shortest_runs(words: list[int], least: int) -> list[tuple[int, int]]:
+    """The shortest range of lines with ``least`` words from each line on, and up to each line.
+
+    Any range with so many words is the union of those within it.
+    """
+    runs, total, start, todo = [], 0, 0, 0
+    for end, count in enumerate(words, 1):
+        total += count
+        while start < end - 1 and total - words[start] >= least:
+            total -= words[start]
+            start += 1
+        if total >= least:
+            runs += [(i, end) for i in range(todo, start + 1)] or [(start, end)]
+            todo = start + 1
+    return runs
+
+
+def _hashed_runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The shortest runs of each document with a hash of their lines."""
+    powers = [1]
+    for batch in batches:
+        docs, keys, places = [], [], []
+        for doc_id, hashes, words in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "hashes", "words"))):
+            sums = [0]
+            for line in hashes:
+                sums.append((sums[-1] * BASE + line) % PRIME)
+            while len(powers) < len(sums):
+                powers.append(powers[-1] * BASE % PRIME)
+            runs = shortest_runs(words, least)
+            docs += [doc_id] * len(runs)
+            keys += [(sums[end] - sums[start] * powers[end - start]) % PRIME & 0xFFFFFFFFFFFFFFFF for start, end in runs]
+            places += runs
+        start, end = np.array(places, np.int32).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(start), pa.array(end)], ["doc_id", "run", "start", "end"])
+
+
+def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Line numbers within the runs of each document, which are sorted by their start."""
+    for batch in batches:
+        found = []
+        for runs in batch.column("runs").to_pylist():
+            lines, done = [], 0
+            for run in runs:
+                lines += range(max(done, run["start"]), run["end"])
+                done = max(done, run["end"])
+            found.append(lines)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "lines"])
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -107,12 +162,18 @@ def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
         .select("doc_id", F.transform("line", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("line", lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, " ")))).alias("words")),
         "lines",
     )
+    runs = materialize(listed.mapInArrow(lambda batches: _hashed_runs(batches, block_words), "doc_id long, run long, start int, end int"), "runs")
+    held = materialize(runs.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last").drop("last"), "repeated_runs")
+    again = runs.join(held, "run").where("doc_id > source").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    whole = again.mapInArrow(_covered, "doc_id long, lines array<int>")
+
     line = listed.select("doc_id", F.explode(F.arrays_zip("hashes", "words")).alias("l")).select("doc_id", F.col("l.hashes").alias("hash"), F.col("l.words").alias("words")).where("words > 0")
     source = line.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last").drop("last")
     pairs = line.join(source, "hash").where("doc_id > source").groupBy("doc_id", "source").agg(F.sum("words").alias("shared")).where(F.col("shared") >= block_words)
     first = listed.select(F.col("doc_id").alias("source"), F.col("hashes").alias("first"))
     aligned = pairs.select("doc_id", "source").join(first, "source").join(listed.withColumnRenamed("hashes", "second"), "doc_id").select("doc_id", "first", "second", "words")
-    return aligned.mapInArrow(lambda batches: _shared(batches, block_words), "doc_id long, lines array<int>").select("doc_id", F.explode("lines").alias("line")).distinct()
+    parted = aligned.mapInArrow(lambda batches: _shared(batches, block_words), "doc_id long, lines array<int>")
+    return whole.union(parted).select("doc_id", F.explode("lines").alias("line")).distinct()
 
 
 def drop_repeated_lines(df: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:

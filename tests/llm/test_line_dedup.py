@@ -1,7 +1,7 @@
 import random
 
 from careops.llm import line_dedup
-from careops.llm.line_dedup import patience_blocks
+from careops.llm.line_dedup import patience_blocks, shortest_runs
 
 
 def test_patience_blocks_align_equal_lines():
@@ -42,3 +42,23 @@ def test_passages_go_from_later_documents(spark):
     assert got[9].text == line("x", 2)
     assert got[None].text == "\n".join(passage) and got[1].line == "s"
     assert line_dedup.drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_shortest_runs_cover_every_longer_one():
+    rng = random.Random(1)
+    for _ in range(300):
+        words = [rng.choice((0, 0, 1, 3, 9, 30)) for _ in range(rng.randrange(14))]
+        runs = shortest_runs(words, 10)
+        assert len(set(runs)) == len(runs) <= 2 * len(words) and all(sum(words[a:b]) >= 10 for a, b in runs)
+        for start in range(len(words)):
+            for end in range(start + 1, len(words) + 1):
+                within = {k for a, b in runs if start <= a and b <= end for k in range(a, b)}
+                assert within == (set(range(start, end)) if sum(words[start:end]) >= 10 else set())
+
+
+def test_passage_whose_lines_come_from_different_documents(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(10)) for name in "abc")
+    texts = [a, b, c, f"{a}\n{b}\n\n{c}\n", f"{a}\n{b}\n\n{c}\n", f"new\n{a}\n{b}\n\n{c}\nend", f"{a}\n{c}\n{b}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r.text for r in line_dedup.drop_repeated_lines(df).orderBy("doc_id").collect()]
+    assert left == [*texts[:4], "", "new\nend", texts[6]]
