@@ -62,3 +62,11 @@ def test_passage_whose_lines_come_from_different_documents(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = [r.text for r in line_dedup.drop_repeated_lines(df).orderBy("doc_id").collect()]
     assert left == [*texts[:4], "", "new\nend", texts[6]]
+
+
+def test_repeated_and_reordered_passages(spark):
+    p, q, r = (" ".join(f"{name}{i}" for i in range(30)) for name in "pqr")
+    texts = [f"u\n{p}\nv\n{p}\nw", f"{p}\ny", f"{q}\nx\n{r}", f"{r}\nz\n{q}", f"{p}\n1\n{q}\n2\n{p}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r.text for r in line_dedup.drop_repeated_lines(df).orderBy("doc_id").collect()]
+    assert left == [texts[0], "y", texts[2], "z", "1\n2"]
