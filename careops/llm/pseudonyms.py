@@ -5,6 +5,8 @@ centuries, an address among all IPv4 addresses, the digits of a card. A keyed
 Feistel network permutes that range, and the result is written in the format
 that was found. Equal values get equal pseudonyms in all documents, different
 values different ones, and whoever holds the key can turn them back.
+The one exception is a card number in a row with other numbers: where its
+pseudonym would make the row ambiguous, it gets another one.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import datetime
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import islice
 from math import isqrt
 
 import pyarrow as pa
@@ -27,17 +30,23 @@ FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 ALL_DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]{1,64})(@[\w-]+(?:\.[\w-]+)+)")
+ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+DAY = r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
+PERSON = r"\d{3}-\d\d-\d{4}(?!\d)"
+SECRET = r"(?=[0-9A-Fa-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?!\w)"
+PHONE = r"\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)"
+#: Cards are sought last, in rows of digit groups that end before anything of another format.
 NUMBERS = re.compile(
     r"(?<![\w.])(?:"
-    r"(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
-    r"|(?P<day>\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})(?!\d)"
-    r"|(?P<person>\d{3}-\d\d-\d{4})(?!\d)"
-    r"|(?P<secret>(?=[0-9A-Fa-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}))(?!\w)"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)"
+    rf"(?P<address>{ADDRESS})|(?P<day>{DAY})|(?P<person>{PERSON})|(?P<secret>{SECRET})"
+    rf"|(?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}(?!\d)|{PHONE}))"
+    rf"|(?P<card>(?=\d(?:[ -]?\d){{12}})\d+(?:[ -](?!{ADDRESS}|{DAY}|{PERSON}|{SECRET}|{PHONE})\d+)*)"
     r")|(?<!\w)(?P<abroad>\+\d{1,3}[ .-]?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)"
     r"|(?<!\w)(?P<local>\(\d{3}\)[ ]?\d{3}[ .-]\d{4})(?!\d)"
 )
+#: Digits of a card, and the groups in which cards are written; other groups count only at the start of a row.
+CARD_DIGITS = range(13, 20)
+CARD_GROUPS = {(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (6, 13), *((n,) for n in CARD_DIGITS)}
 DAY_FORMATS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}
 
 
@@ -76,6 +85,28 @@ def _checksum(digits: str) -> int:
     return sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
+def _next_card(groups: list[str], at: int) -> tuple[int, int] | None:
+    """The first range of digit groups from ``at`` on that is a card number, the longest if several start there."""
+    for start in range(at, len(groups)):
+        ends, size = [], 0
+        for end in range(start + 1, len(groups) + 1):
+            size += len(groups[end - 1])
+            if size >= CARD_DIGITS.stop:
+                break
+            if size in CARD_DIGITS:
+                ends.append(end)
+        for end in reversed(ends):
+            usual = tuple(map(len, groups[start:end])) in CARD_GROUPS
+            if (usual or start == 0 and end == ends[-1]) and not _checksum("".join(groups[start:end])):
+                return start, end
+    return None
+
+
+def _issued(person: str) -> bool:
+    """Whether a social security number can exist."""
+    return person[:3] not in ("000", "666") and person[0] != "9"
+
+
 class Pseudonyms:
     """Replaces the personal data in texts; ``back`` restores it."""
 
@@ -103,6 +134,32 @@ class Pseudonyms:
             out.append(c)
         return "".join(reversed(out)) + match[2]
 
+    def cards(self, text: str) -> str:
+        """Replace the card numbers in a row of digit groups.
+
+        With new digits, other groups of the row could pass for a card, and the
+        row could not be turned back. Such a pseudonym is replaced once more.
+        """
+        groups = re.split("[ -]", text)
+        found: list[tuple[int, int]] = []
+        while card := _next_card(groups, found[-1][1] if found else 0):
+            found.append(card)
+        for k in range(len(found))[:: -1 if self.back else 1]:
+            start, end = found[k]
+            while True:
+                body = self.digits("".join(groups[start:end])[:-1], "card")
+                new = iter(body + str(-_checksum(body + "0") % 10))
+                groups[start:end] = ["".join(islice(new, len(group))) for group in groups[start:end]]
+                # No card reaches over a whole other one into a third, so two are enough to look at.
+                at = found[k - 2][1] if k > 1 else 0
+                for card in found[max(0, k - 1) : k + 1]:
+                    if _next_card(groups, at) != card:
+                        break
+                    at = card[1]
+                else:
+                    break
+        return _fill(text, "".join(groups)) if found else text
+
     def found(self, match: re.Match) -> str:
         kind, text = match.lastgroup, match[0]
         if kind == "address":
@@ -121,14 +178,16 @@ class Pseudonyms:
         if kind == "secret":
             value = self.number(int(text, 16), 16 ** len(text), kind)
             return format(value, "X" if text.upper() == text else "x").zfill(len(text))
-        digits = re.sub(r"\D", "", text)
         if kind == "card":
-            if _checksum(digits):
-                return text
-            body = self.digits(digits[:-1], kind)
-            return _fill(text, body + str(-_checksum(body + "0") % 10))
+            return self.cards(text)
+        digits = re.sub(r"\D", "", text)
         if kind == "person":
-            return text if digits[:3] in ("000", "666") or digits[0] == "9" else _fill(text, self.digits(digits, kind))
+            if not _issued(digits):
+                return text
+            digits = self.digits(digits, kind)
+            while not _issued(digits):  # it could not be turned back
+                digits = self.digits(digits, kind)
+            return _fill(text, digits)
         own = self.digits(digits[-10:], "phone")  # the country code stays
         return _fill(text, digits[:-10] + own)
 

@@ -1,3 +1,4 @@
+import random
 import re
 
 from careops.llm import pseudonyms
@@ -27,3 +28,26 @@ def test_formats_and_links(spark):
     assert pseudonyms._checksum(re.sub(r"\D", "", found.split("; ")[5])) == 0
     assert [r.text for r in pseudonyms.pseudonymise(hidden, b"secret", back=True).orderBy("doc_id").collect()] == [r.text for r in df.orderBy("doc_id").collect()]
     assert Pseudonyms(b"other").replace(text) != rows[1]
+
+
+def test_personal_data_beside_other_numbers():
+    # All personal data below is made up for the test.
+    card, phone, person, day, secret = "4111 1111 1111 1111", "555-123-4567", "123-45-6789", "2024-01-05", "12" + "ab" * 15
+    own = Pseudonyms(b"secret")
+    new = {value: own.replace(value) for value in (card, phone, person, day, secret, "10.0.0.1")}
+    rows = [(phone, " 2024"), (person, " 987-65-4321"), (card, " 123"), ("12345 ", day), ("2024 ", card), ("7 ", card, " 12"), (card, " ", phone), (card, "-", person), (card, " ", day), (card, " ", secret), (card, " ", "10.0.0.1")]
+    for parts in rows:
+        assert own.replace("".join(parts)) == "".join(new.get(part, part) for part in parts)
+
+
+def test_rows_of_numbers_can_be_turned_back():
+    # All numbers below are made up for the test.
+    rng = random.Random(3)
+    there, back, changed = Pseudonyms(b"secret"), Pseudonyms(b"secret", back=True), 0
+    for _ in range(2000):
+        sizes = rng.choices((1, 2, 3, 4, 5, 6, 13, 16), (1, 1, 2, 12, 2, 2, 1, 1), k=rng.randrange(1, 14))
+        text = "".join("".join(rng.choices("0123456789", k=n)) + rng.choice("  -") for n in sizes)
+        hidden = there.replace(text)
+        changed += hidden != text
+        assert back.replace(hidden) == text
+    assert changed > 300
