@@ -143,21 +143,21 @@ def _gradients(net: ByteNetwork, x: np.ndarray, y: np.ndarray, balance: np.ndarr
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", texts: int = TRAINING_TEXTS) -> ByteNetwork | None:
-    """Train on at most ``texts`` rows of ``labelled``, as many of each language as there are.
+    """Train on at most ``texts`` distinct texts of ``labelled``, as many of each language as there are.
 
-    Rows without a text or a language teach nothing; without any other row there is no network (None).
+    Copies of a text count once, so they neither crowd out other texts nor hide a language that has few. Rows without a text or a language teach nothing; without any other row there is no network (None).
     """
-    known = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(text).alias("t"), F.col(language).alias("l"))
-    found = {row.l: row["count"] for row in known.groupBy("l").count().orderBy(F.desc("count")).limit(texts).collect()}
+    known = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(text).alias("t"), F.col(language).alias("l")).withColumn("h", F.xxhash64("t"))
+    found = {row.l: row["count"] for row in known.select("l", "h").distinct().groupBy("l").count().orderBy(F.desc("count")).limit(texts).collect()}
     if not found:
         return None
     room = 64 * WINDOW  # of a longer text, a stretch of that size from a place that its hash decides
     place = F.pmod("h", F.greatest(F.lit(1), F.length("t") - room)).cast("int") + 1
-    drawn = known.withColumn("h", F.xxhash64("t")).withColumn("t", F.substring(F.col("t"), place, F.lit(room)))
+    drawn = known.withColumn("t", F.substring(F.col("t"), place, F.lit(room)))
     rows, each = [], max(1, texts // len(found))
     for name in sorted(found):
         share = min(1.0, (2 * each + 50) / found[name])  # few more rows than wanted reach the driver
-        rows += drawn.where((F.col("l") == name) & (F.pmod("h", F.lit(1 << 30)) < int(share * (1 << 30)))).orderBy("h").limit(each).collect()
+        rows += drawn.where((F.col("l") == name) & (F.pmod("h", F.lit(1 << 30)) < int(share * (1 << 30)))).groupBy("l", "h").agg(F.min("t").alias("t")).orderBy("h").limit(each).collect()
     return train([row.t for row in rows], [row.l for row in rows])
 
 

@@ -25,3 +25,11 @@ def test_odd_texts(spark):
     assert language.predict(df.limit(0), network).count() == 0
     assert language.fit(df.select("text", F.lit(None).cast("string").alias("lang"))) is None
     assert {r.lang_pred for r in language.predict(df, None).collect()} == {"und"}
+
+
+def test_copies_count_once(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(language, "train", lambda texts, languages: drawn.extend(zip(languages, texts)))
+    rows = [("en", f"the house number {i}") for i in range(100)] + [("en", "the same notice")] * 3000 + [("de", f"haus {i}") for i in range(3)] * 1000
+    language.fit(spark.createDataFrame(rows, "lang string, text string"), texts=40)
+    assert len(drawn) == len(set(drawn)) == 23 and {text for name, text in drawn if name == "de"} == {"haus 0", "haus 1", "haus 2"}
