@@ -9,6 +9,7 @@ own, so any of them can be read alone with common tools.
 from __future__ import annotations
 
 import base64
+import datetime
 import gzip
 import hashlib
 import re
@@ -31,13 +32,18 @@ INDEX = "page_id long, url string, payload_digest string, payload_bytes long, re
 RECORD = "page_id long, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def _record(url: str | None, kind: str, digest: str, size: int, refers_to: int | None, payload: bytes) -> bytes:
+def _record_id(run: uuid.UUID, page_id: int | None, digest: str) -> str:
+    """Id of the response that holds a page, the same for all who know the page and its payload; random without a page."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(run, f'{page_id} {digest}')}>"
+
+
+def _record(run: uuid.UUID, date: str, page_id: int | None, url: str | None, kind: str, digest: str, size: int, refers_to: int | None, payload: bytes) -> bytes:
     """One WARC record with the HTTP response in its block; a revisit leaves the payload out."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block += payload if kind == "response" else b""
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Payload-Digest: sha1:{digest}"]
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {_record_id(run, page_id if kind == 'response' else None, digest)}", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}"]
     head += [f"WARC-Target-URI: {re.sub(r'\s', '%20', url or '')}"] * bool(url)
-    head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"] * (kind == "revisit")
+    head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: {_record_id(run, refers_to, digest)}", f"Refers-To-Page: {refers_to}"] * (kind == "revisit")
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 1, mtime=0)
 
@@ -48,7 +54,9 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Dat
     Of rows with the same payload of at least ``revisit_bytes`` bytes, those with
     the smallest ``page_id`` are responses and the others revisits of it. A null
     html is an empty payload. A row with a null ``page_id`` revisits a payload
-    that a numbered page has and is a response otherwise. ``folder`` must be one
+    that a numbered page has and is a response otherwise. Revisits name the record
+    id of their response; rows that repeat both ``page_id`` and payload are one
+    capture and share their id. All records are dated with the time of the call. ``folder`` must be one
     that all executors share; a task that is run again writes new archives, and
     the index names only those of finished tasks.
     """
@@ -58,6 +66,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Dat
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id")) & (F.octet_length("html") >= revisit_bytes)
     rows = rows.join(first, "sha1").select("page_id", "url", F.when(~F.coalesce(revisit, F.lit(False)), F.col("html")).alias("html"), F.octet_length("html").cast("long").alias("size"), "sha1", F.when(revisit, F.col("first")).alias("refers_to"))
 
+    run, date = uuid.uuid4(), datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
         store.create_dir(root, recursive=True)
@@ -73,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Dat
                         out = store.open_output_stream(f"{root}/{name}", compression=None)
                     kind = "response" if row["html"] is not None else "revisit"
                     digest = base64.b32encode(bytes.fromhex(row["sha1"])).decode()
-                    data = _record(row["url"], kind, digest, row["size"], row["refers_to"], (row["html"] or "").encode("utf-8"))
+                    data = _record(run, date, row["page_id"], row["url"], kind, digest, row["size"], row["refers_to"], (row["html"] or "").encode("utf-8"))
                     out.write(data)
                     found.append((row["page_id"], row["url"], digest, row["size"], kind, row["refers_to"], f"{folder}/{name}", offset, len(data)))
                     offset += len(data)
@@ -106,7 +116,7 @@ def _parse(page_id: int | None, data: bytes) -> tuple:
     http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     if fields["WARC-Type"] == "revisit":
         size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-        return page_id, None, size, fields["WARC-Payload-Digest"].removeprefix("sha1:"), "revisit", int(fields["WARC-Refers-To"][len("<urn:page:") : -1])
+        return page_id, None, size, fields["WARC-Payload-Digest"].removeprefix("sha1:"), "revisit", int(fields["Refers-To-Page"])
     return page_id, payload, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "response", None
 
 

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import re
 
 from careops.llm import web_archive
 
@@ -31,3 +32,16 @@ def test_short_payloads_and_empty_tables(spark, scratch_dir):
     kinds = web_archive.read_records(web_archive.write_archives(pages, scratch_dir + "/a", revisit_bytes=3)).collect()
     assert [r.record_type for r in kinds] == ["response"] * 3
     assert web_archive.read_records(web_archive.write_archives(pages.limit(0), scratch_dir + "/b")).count() == 0
+
+
+def test_archive_alone_leads_from_revisits_to_responses(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "u", "ab"), (2, "v", "ab"), (3, "w", "c"), (None, "x", "c"), (None, "y", "d")], "page_id long, url string, html string")
+    heads = {}
+    for row in web_archive.write_archives(pages, scratch_dir + "/c").collect():
+        with open(row.file, "rb") as archive:
+            archive.seek(row.offset)
+            head = gzip.decompress(archive.read(row.length)).split(b"\r\n\r\n")[0].decode()
+        heads[row.url] = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
+    assert len({h["WARC-Record-ID"] for h in heads.values()}) == 5
+    assert heads["v"]["WARC-Refers-To"] == heads["u"]["WARC-Record-ID"] and heads["x"]["WARC-Refers-To"] == heads["w"]["WARC-Record-ID"]
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", h["WARC-Date"]) for h in heads.values())
