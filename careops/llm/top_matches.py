@@ -132,7 +132,7 @@ def search(df: DataFrame, asks: Column, k: int = 5, scale: int = 256, ids: str =
     """
     number = F.col(f"`{ids}`").cast("long")
     asked = df.where(number.isNotNull()).select(number.alias("vec_id"), F.coalesce(asks, F.lit(False)).alias("query"), F.col(f"`{vector}`").alias("vector"))
-    rows = materialize(whole_numbers(asked, scale, "vector", "vec_id", "query"), "whole_vectors")
+    rows = materialize(whole_numbers(asked, scale, "vector"), "whole_vectors")
     total, queries = rows.agg(F.count("*"), F.count_if("query")).first()
     side = min(TILE, max(LEAST_TILE, total // TILES))
     across, down = max(1, -(-total // side)), max(1, -(-queries // TILE))

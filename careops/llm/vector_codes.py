@@ -184,7 +184,7 @@ def compress(df: DataFrame, scale: int = 1024, ids: str = "vec_id", vector: str
     with the same label, those without one together) and ``codebooks_sha256``.
     """
     named = df.select(F.col(f"`{ids}`").cast("long").alias("vec_id"), F.col(f"`{label}`").alias("label"), F.col(f"`{vector}`").alias("vector"))
-    rows = materialize(whole_numbers(named, scale, "vector", "vec_id", "label"), "whole_vectors")
+    rows = materialize(whole_numbers(named, scale, "vector"), "whole_vectors")
     codebooks = train(rows.select("vec_id", "v"))
     coded = materialize(encode(rows, codebooks).drop("v"), "codes")
     sums = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
