@@ -8,8 +8,9 @@ deviation. For two vectors the sum over segments of
 never exceeds their squared distance. With the lengths of both vectors known, a
 lower bound of the distance is an upper bound of the inner product, and it is a
 product of two short vectors itself. Bounds are taken from long segments to short
-ones, each only for what the one before has left; pairs that could still be among
-the best are multiplied in full.
+ones, each only for what the one before has left. Segments of one component come
+last: their bound is the product but for rounding. Pairs that could still be among
+the best are then multiplied exactly, in whole numbers.
 
 All queries meet all vectors in tiles of bounded size, one task each, so neither
 side has to fit in memory, and no pair outlives its tile unless it is among the
@@ -27,16 +28,18 @@ from careops.llm.vectors import matrix, whole_numbers
 from careops.session import materialize
 
 #: Lengths of segments, coarse to fine.
-SEGMENTS = (16, 4, 2)
+SEGMENTS = (16, 4, 1)
 #: Vectors on each side of a tile at most, on average, and tiles to aim for while tiles are smaller.
 TILE, TILES = 1 << 17, 64
 LEAST_TILE = 4096
 #: Queries and vectors compared at once within a tile, and pairs multiplied at once.
-QUERIES, VECTORS, PAIRS = 256, 4096, 1 << 16
+QUERIES, VECTORS, PAIRS = 256, 4096, 1 << 12
 
 
 def statistics(v: np.ndarray, length: int) -> np.ndarray:
     """Means and deviations of the segments of each row, weighted so that the product of two rows is the upper bound."""
+    if length == 1:
+        return v.astype(float)
     found = []
     for start in range(0, v.shape[1], length):
         part = v[:, start : start + length]
@@ -84,30 +87,36 @@ def best_pairs(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
     Both sides are matrices of whole numbers; their ids are distinct and rise.
     """
     best = _Best(len(queries), k)
-    levels = [(statistics(queries, length), statistics(vectors, length)) for length in SEGMENTS]
-    size = np.sqrt((queries.astype(float) ** 2).sum(axis=1)), np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
+    levels = [(statistics(queries, length).astype(np.float32), statistics(vectors, length).astype(np.float32)) for length in SEGMENTS]
+    norm = np.sqrt((queries.astype(float) ** 2).sum(axis=1)), np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
+    rounding = 1.2e-7 * (queries.shape[1] + 16)  # of a sum of so many products in single precision, at most
     for q0 in range(0, len(queries), QUERIES):
         for v0 in range(0, len(vectors), VECTORS):
             rows, columns = np.arange(q0, min(q0 + QUERIES, len(queries))), np.arange(v0, min(v0 + VECTORS, len(vectors)))
-            slack = 1 + 1e-9 * size[0][rows] * size[1][columns].max()
+            slack = 1 + rounding * norm[0][rows] * norm[1][columns].max()
             for mine, other in levels:
                 bound = mine[rows] @ other[columns].T
-                bound[query_ids[rows][:, None] == vector_ids[columns][None, :]] = -np.inf
-                open_ = bound >= (best.least[rows] - slack)[:, None]
-                keep, used = open_.any(axis=1), open_.any(axis=0)
-                rows, columns, slack, bound, open_ = rows[keep], columns[used], slack[keep], bound[keep][:, used], open_[keep][:, used]
-            if not len(rows):
+                used = (bound >= (best.least[rows] - slack).astype(np.float32)[:, None]).any(axis=0)
+                if used.sum() < len(used) // 2 or mine is levels[-1][0]:
+                    columns, bound = columns[used], bound[:, used]
+            if not len(columns):
                 continue
-            bound[~open_] = -np.inf
+            own = np.searchsorted(vector_ids[columns], query_ids[rows]).clip(max=len(columns) - 1)
+            itself = np.flatnonzero(vector_ids[columns[own]] == query_ids[rows])
+            bound[itself, own[itself]] = -np.inf
             # The pairs with the highest bounds come first, as their products rule out most others.
-            first = np.argpartition(-bound, min(k, len(columns)) - 1, axis=1)[:, :k]
-            i, j = np.repeat(np.arange(len(rows)), first.shape[1]), first.ravel()
-            for _ in range(2):
-                held = bound[i, j] > -np.inf
+            if not np.isfinite(best.least[rows]).all():
+                first = np.argpartition(bound, max(0, len(columns) - k), axis=1)[:, -k:]
+                i, j = np.repeat(np.arange(len(rows)), first.shape[1]), first.ravel()
+                held = np.isfinite(bound[i, j])
                 i, j = i[held], j[held]
                 best.add(rows[i], columns[j], _products(queries, vectors, rows[i], columns[j]))
                 bound[i, j] = -np.inf
-                i, j = np.nonzero(bound >= (best.least[rows] - slack)[:, None])
+            least = np.maximum(best.least[rows] - slack, np.finfo(np.float32).min)
+            i, j = np.nonzero(bound >= least.astype(np.float32)[:, None])
+            score = _products(queries, vectors, rows[i], columns[j])
+            better = score >= best.least[rows[i]]
+            best.add(rows[i[better]], columns[j[better]], score[better])
     return best
 
 

@@ -58,5 +58,5 @@ def test_few_others_repeated_ids_and_empty_table(spark):
 def test_bound_is_never_below_the_product():
     rng = np.random.default_rng(5)
     a, b = rng.integers(-300, 300, (40, 21)), rng.integers(-300, 300, (50, 21))
-    for length in (21, 8, 2):
+    for length in (21, 8, 2, 1):
         assert (top_matches.statistics(a, length) @ top_matches.statistics(b, length).T >= a @ b.T - 1e-6).all()
