@@ -3,6 +3,7 @@
     python -m careops <job> <feeds_path> <output_path> [--format parquet|csv|json]
     spark-submit --py-files careops.zip careops/__main__.py <job> <feeds_path> <output_path>
     python -m careops import_csv <csv_folder> <feeds_path>
+    python -m careops schedule_view <feeds_path> <output_path> --set facility_id=3 specialty=Oncology
     python -m careops --list
 
 The output path must not exist yet. ``job`` is a function name of :mod:`careops.jobs` (for example
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("feeds_path", nargs="?")
     parser.add_argument("output_path", nargs="?")
     parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    parser.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="further arguments of the job")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
     if args.list:
@@ -46,11 +48,16 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.feeds_path and args.output_path) or args.job not in ["import_csv", *job_names()]:
         parser.print_usage(sys.stderr)
         return 2
+    chosen = dict(pair.partition("=")[::2] for pair in args.set)
+    known = list(inspect.signature(getattr(jobs, args.job)).parameters)[2:] if args.job != "import_csv" else []
+    if unknown := sorted(set(chosen) - set(known)):
+        print(f"{args.job} has no argument {', '.join(unknown)}; it takes {', '.join(known) or 'none'}", file=sys.stderr)
+        return 2
     spark = SparkSession.builder.appName(f"careops-{args.job}").getOrCreate()
     if args.job == "import_csv":
         import_csv(spark, args.feeds_path, args.output_path)
         return 0
-    result = getattr(jobs, args.job)(spark, args.feeds_path)
+    result = getattr(jobs, args.job)(spark, args.feeds_path, **chosen)
     if args.format == "csv":
         export_csv(result, args.output_path)
     elif args.format == "json":

@@ -5,31 +5,65 @@ the intake submissions as Parquet (``patient_feed.parquet`` ...). Warehouse
 reports build (or reuse) the warehouse of that folder at the default
 reporting date; raw reports read the feeds directly. Jobs that write
 (export, intake, streams) write under the session's checkpoint folder.
+
+Further arguments narrow a job: ``facility_id`` and ``specialty`` choose the slice
+of a dashboard query, ``patient_id`` one or more patients (ids with commas between
+them), ``text`` what is searched for and ``as_of`` the reporting date. Blank ones
+are off.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import secrets
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careops import DEFAULT_AS_OF
 from careops.operators import quality
-from careops.plans import analytics, dashboard, follow_up, intake, panels, patients, raw_reports, reports
+from careops.plans import analytics, care_patterns, dashboard, demand_forecast, follow_up, intake, panels, patients, raw_reports, release, reports
 from careops.plans.changes import warehouse_changes
+from careops.plans.duplicate_patients import probable_duplicates
 from careops.plans.warehouse import build_warehouse, input_fingerprint, table_counts, table_sizes, warehouse_for
-from careops.session import materialize, scratch_path
+from careops.session import checkpoint_root, materialize, scratch_path
 from careops.sources.export import export_csv, export_json, read_report_csv, read_report_json
 from careops.sources.feeds import import_csv, read_feeds, read_requests, table_path
 from careops.streaming.facility_board import start_facility_board
-from careops.streaming.intake import read_epoch, read_request_stream, start_hourly_counts, start_intake_stream
+from careops.streaming.intake import publish_epoch, read_epoch, read_request_stream, start_hourly_counts, start_intake_stream
+
+
+def _wh(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF):
+    return warehouse_for(spark, path, as_of)
+
 
+def _t(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF):
+    return _wh(spark, path, as_of).tables
 
-def _wh(spark: SparkSession, path: str):
-    return warehouse_for(spark, path, DEFAULT_AS_OF)
 
+def _table_folder(spark: SparkSession, path: str, name: str) -> str:
+    return "/".join([checkpoint_root(spark), "careops", "tables", hashlib.sha1(path.encode()).hexdigest()[:16], name])
 
-def _t(spark: SparkSession, path: str):
-    return _wh(spark, path).tables
+
+def _publish(spark: SparkSession, path: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the newest version of the table ``name`` of this input and read it back."""
+    publish_epoch(rows, _table_folder(spark, path, name), time.time_ns() // 1_000_000)
+    return published_table(spark, path, name)
+
+
+def published_table(spark, path, name="dashboard_slices"):
+    """The newest version of a table that a job has written for this input, None if there is none.
+
+    ``name`` is ``dashboard_slices``, ``dropped_feed_rows`` or ``rejected_encounters``.
+    """
+    return read_epoch(spark, _table_folder(spark, path, name))
+
+
+def _cohort(spark: SparkSession, patient_id: str):
+    """The patients named by a list of ids with commas between them; all patients if it is blank."""
+    ids = [(int(i),) for i in str(patient_id).split(",") if i.strip()]
+    return spark.createDataFrame(ids, "id long") if ids else None
 
 
 # --- warehouse tables and build stages -------------------------------------------------
@@ -127,8 +161,9 @@ def raw_feed_profile(spark, path):
 
 
 def dropped_feed_rows(spark, path):
+    """Feed rows that the warehouse does not carry over, written as a table for whoever corrects the feeds."""
     f = read_feeds(spark, path)
-    return quality.dropped_feed_rows(f.patient_feed, f.doctor_feed, f.appointment_feed, f.procedure_feed)
+    return _publish(spark, path, "dropped_feed_rows", quality.dropped_feed_rows(f.patient_feed, f.doctor_feed, f.appointment_feed, f.procedure_feed))
 
 
 # --- standing reports -------------------------------------------------------------------
@@ -137,8 +172,8 @@ def monthly_facility_revenue(spark, path):
     return reports.monthly_facility_revenue(_t(spark, path))
 
 
-def upcoming_by_specialty(spark, path):
-    return reports.upcoming_by_specialty(_t(spark, path))
+def upcoming_by_specialty(spark, path, as_of=DEFAULT_AS_OF, days=14):
+    return reports.upcoming_by_specialty(_t(spark, path, as_of), as_of, int(days))
 
 
 def payer_settlement_rate(spark, path):
@@ -198,44 +233,44 @@ def report_export(spark, path):
 
 # --- dashboard --------------------------------------------------------------------------
 
-def visit_kpis(spark, path):
-    return dashboard.visit_kpis(_t(spark, path))
+def visit_kpis(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.visit_kpis(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty), as_of)
 
 
-def revenue_kpis(spark, path):
-    return dashboard.revenue_kpis(_t(spark, path))
+def revenue_kpis(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.revenue_kpis(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty))
 
 
-def abnormal_lab_count(spark, path):
-    return dashboard.abnormal_lab_count(_t(spark, path))
+def abnormal_lab_count(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.abnormal_lab_count(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty))
 
 
-def leading_facility(spark, path):
-    return dashboard.leading_facility(_t(spark, path))
+def leading_facility(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.leading_facility(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty))
 
 
-def dashboard_overview(spark, path):
-    return dashboard.dashboard_overview(_t(spark, path))
+def dashboard_overview(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.dashboard_overview(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty), as_of)
 
 
-def revenue_trend(spark, path):
-    return dashboard.revenue_trend(_t(spark, path))
+def revenue_trend(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.revenue_trend(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty))
 
 
-def department_load(spark, path):
-    return dashboard.department_load(_t(spark, path))
+def department_load(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.department_load(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty))
 
 
-def payer_mix(spark, path):
-    return dashboard.payer_mix(_t(spark, path))
+def payer_mix(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.payer_mix(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty))
 
 
-def schedule_view(spark, path):
-    return dashboard.schedule_view(_t(spark, path))
+def schedule_view(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.schedule_view(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty), as_of)
 
 
-def lab_alert_feed(spark, path):
-    return dashboard.lab_alert_feed(_t(spark, path))
+def lab_alert_feed(spark, path, facility_id="", specialty="", as_of=DEFAULT_AS_OF):
+    return dashboard.lab_alert_feed(_t(spark, path, as_of), dashboard.Slice(facility_id, specialty))
 
 
 def dimension_options(spark, path):
@@ -268,7 +303,7 @@ def invoice_charge_quantiles(spark, path):
 
 def dashboard_slices(spark, path):
     """All slices of the dashboard overview, written as a table for the dashboard to read."""
-    return materialize(panels.dashboard_slices(_t(spark, path)), "dashboard_slices")
+    return _publish(spark, path, "dashboard_slices", panels.dashboard_slices(_t(spark, path)))
 
 
 def dashboard_refresh(
@@ -281,16 +316,68 @@ def dashboard_refresh(
 
 # --- follow-up --------------------------------------------------------------------------
 
-def payer_aging(spark, path):
-    return follow_up.payer_aging(_t(spark, path))
+def payer_aging(spark, path, as_of=DEFAULT_AS_OF):
+    return follow_up.payer_aging(_t(spark, path, as_of), as_of)
 
 
 def readmission_within_30_days(spark, path):
     return follow_up.readmissions(_t(spark, path))
 
 
-def open_lab_alerts(spark, path):
-    return follow_up.open_lab_alerts(_t(spark, path))
+def open_lab_alerts(spark, path, as_of=DEFAULT_AS_OF):
+    return follow_up.open_lab_alerts(_t(spark, path, as_of), as_of)
+
+
+def no_show_followup(spark, path, as_of=DEFAULT_AS_OF):
+    return follow_up.no_show_followup(_t(spark, path, as_of), as_of)
+
+
+def overlapping_prescriptions(spark, path):
+    return follow_up.overlapping_prescriptions(_t(spark, path))
+
+
+def double_bookings(spark, path):
+    """Clashes among coming visits, those that the intake has added included."""
+    return follow_up.double_bookings(_with_intake(spark, path))
+
+
+def probable_duplicate_patients(spark, path):
+    """Patients entered more than once, those that the intake has added included."""
+    return probable_duplicates(_with_intake(spark, path)["Patients"])
+
+
+# --- patterns of care and planning ---------------------------------------------------------
+
+def care_episodes(spark, path, gap=care_patterns.EPISODE_GAP):
+    return care_patterns.care_episodes(_t(spark, path), int(gap))
+
+
+def doctor_continuity(spark, path):
+    return care_patterns.doctor_continuity(_t(spark, path))
+
+
+def time_to_next_visit(spark, path, as_of=DEFAULT_AS_OF):
+    return care_patterns.time_to_next_visit(_t(spark, path, as_of), as_of)
+
+
+def common_care_paths(spark, path, least_share=care_patterns.PATH_SHARE):
+    return care_patterns.common_care_paths(_t(spark, path), float(least_share))
+
+
+def visit_demand_forecast(spark, path, as_of=DEFAULT_AS_OF):
+    return demand_forecast.visit_demand_forecast(_t(spark, path, as_of), as_of)
+
+
+def deidentified_release(spark, path, folder="", secret=""):
+    """Publish a research copy under ``folder`` and return the crosswalk from old to new patient keys.
+
+    Without a ``secret`` a new one is drawn and forgotten, so that only the
+    crosswalk leads back. A given one makes later releases use the same keys. It is
+    part of the job's plan: keep event logs as safe as the crosswalk.
+    """
+    tables, secret = _t(spark, path), secret or secrets.token_hex(32)
+    published = release.publish_release(tables, folder or scratch_path(spark, "release"), secret)
+    return materialize(release.crosswalk(tables["Patients"], published, secret), "release_crosswalk")
 
 
 # --- patient views ----------------------------------------------------------------------
@@ -299,24 +386,24 @@ def featured_patients(spark, path):
     return patients.featured_patients(_t(spark, path))
 
 
-def patient_search(spark, path):
-    return patients.search_patients(_t(spark, path), "mar")
+def patient_search(spark, path, text="mar"):
+    return patients.search_patients(_t(spark, path), text)
 
 
-def patient_profile(spark, path):
-    return patients.patient_profile(_t(spark, path))
+def patient_profile(spark, path, patient_id="", as_of=DEFAULT_AS_OF):
+    return patients.patient_profile(_t(spark, path, as_of), _cohort(spark, patient_id))
 
 
-def patient_timeline(spark, path):
-    return patients.patient_timeline(_t(spark, path))
+def patient_timeline(spark, path, patient_id="", as_of=DEFAULT_AS_OF):
+    return patients.patient_timeline(_t(spark, path, as_of), _cohort(spark, patient_id))
 
 
-def patient_summary(spark, path):
-    return patients.patient_summary(_t(spark, path))
+def patient_summary(spark, path, patient_id="", as_of=DEFAULT_AS_OF):
+    return patients.patient_summary(_t(spark, path, as_of), _cohort(spark, patient_id))
 
 
-def patient_journey(spark, path):
-    return patients.patient_journey(_t(spark, path))
+def patient_journey(spark, path, patient_id="", as_of=DEFAULT_AS_OF):
+    return patients.patient_journey(_t(spark, path, as_of), _cohort(spark, patient_id))
 
 
 # --- raw-feed reports -------------------------------------------------------------------
@@ -384,9 +471,18 @@ def _intake(spark, path):
     return _INTAKE_RUNS[key]
 
 
+def _with_intake(spark, path):
+    """The warehouse once all submissions have been applied."""
+    _, _, log_root = _intake(spark, path)
+    return intake.current_tables(_t(spark, path), log_root)
+
+
 def encounter_validation(spark, path):
-    f = read_feeds(spark, path)
-    return intake.validate_encounters(read_requests(spark, path), f.plan_dim, f.facility_dim, f.medication_dim)
+    """The verdict on every submission; rejected ones are also written as a table, with their reason and all that was sent."""
+    f, requests = read_feeds(spark, path), read_requests(spark, path)
+    judged = materialize(intake.validate_encounters(requests, f.plan_dim, f.facility_dim, f.medication_dim), "encounter_validation")
+    _publish(spark, path, "rejected_encounters", judged.where("not accepted").drop("accepted").join(requests, "src_ord"))
+    return judged
 
 
 def intake_doctor_resolution(spark, path):

@@ -955,3 +955,52 @@ ORACLE_SQL.update({
             FROM Facilities f"""
     ),
 })
+
+ORACLE_SQL.update({
+    "overlapping_prescriptions": _wh(
+        """SELECT a.PrescriptionID AS firstId, b.PrescriptionID AS secondId, a.PatientID AS patientId, m.Category AS category,
+                  m.MedicationName AS firstDrug, n.MedicationName AS secondDrug, b.StartDate AS overlapStart,
+                  least(a.EndDate, b.EndDate) AS overlapEnd, date_diff('day', b.StartDate, least(a.EndDate, b.EndDate)) + 1 AS overlapDays
+           FROM Prescriptions a JOIN Prescriptions b ON a.PatientID = b.PatientID AND b.StartDate <= a.EndDate
+             AND (a.StartDate < b.StartDate OR a.StartDate = b.StartDate AND a.PrescriptionID < b.PrescriptionID)
+           JOIN Medications m ON m.MedicationID = a.MedicationID JOIN Medications n ON n.MedicationID = b.MedicationID AND n.Category = m.Category"""
+    ),
+    "no_show_followup": _wh(
+        f"""SELECT a.PatientID AS patientId, p.FirstName || ' ' || p.LastName AS patient, p.Email AS email, a.AppointmentID AS appointmentId,
+                   a.AppointmentDate AS visitDate, a.AppointmentStatus AS status, d.DoctorName AS doctor, d.Specialization AS specialty,
+                   f.FacilityName AS facility, date_diff('day', a.AppointmentDate, {AS_OF}) AS daysSince
+            FROM (SELECT *, row_number() OVER (PARTITION BY PatientID ORDER BY AppointmentDate DESC, AppointmentTime DESC, AppointmentID DESC) AS n
+                  FROM Appointments) a
+            JOIN Patients p USING (PatientID) JOIN Doctors d USING (DoctorID) JOIN Facilities f ON f.FacilityID = a.FacilityID
+            WHERE n = 1 AND AppointmentStatus IN ('Cancelled', 'No Show')"""
+    ),
+    "doctor_continuity": _wh(
+        """, seen AS (SELECT a.FacilityID AS f, d.Specialization AS s, PatientID AS p, DoctorID, count(*) AS n FROM Appointments a
+                      JOIN Doctors d USING (DoctorID) WHERE AppointmentStatus = 'Completed' GROUP BY ALL),
+             shares AS (SELECT f, s, p, sum(n) AS n, max(n) / sum(n) AS share FROM seen GROUP BY ALL)
+           SELECT f AS facility_id, s AS specialty, FacilityName AS facility, CAST(sum(n) AS BIGINT) AS visits, count(*) AS patients,
+                  avg(share) AS continuity, count(*) FILTER (n > 1) AS repeat_patients, avg(share) FILTER (n > 1) AS repeat_continuity
+           FROM shares JOIN Facilities ON FacilityID = f GROUP BY ALL"""
+    ),
+    "care_episodes": _wh(
+        """, done AS (SELECT *, lag(AppointmentDate) OVER w AS before FROM Appointments WHERE AppointmentStatus = 'Completed'
+                      WINDOW w AS (PARTITION BY PatientID ORDER BY AppointmentDate, AppointmentID)),
+             held AS (SELECT *, sum(CASE WHEN before IS NULL OR date_diff('day', before, AppointmentDate) > 30 THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY PatientID ORDER BY AppointmentDate, AppointmentID) AS episode FROM done),
+             bills AS (SELECT AppointmentID, sum(TotalCharge) AS charge FROM Invoices GROUP BY 1)
+           SELECT PatientID AS patientId, CAST(episode AS BIGINT) AS episode, min(AppointmentDate) AS startDate, max(AppointmentDate) AS endDate,
+                  count(*) AS visits, count(DISTINCT DoctorID) AS doctors, CAST(coalesce(sum(charge), 0) AS BIGINT) AS totalCharge
+           FROM held LEFT JOIN bills USING (AppointmentID) GROUP BY ALL"""
+    ),
+    "time_to_next_visit": _wh(
+        f""", done AS (SELECT a.PatientID AS p, AppointmentDate AS day, Specialization AS s FROM Appointments a JOIN Doctors USING (DoctorID)
+                       WHERE AppointmentStatus = 'Completed'),
+              w AS (SELECT s, (SELECT min(b.day) FROM done b WHERE b.p = a.p AND b.day > a.day) AS back, a.day FROM done a),
+              t AS (SELECT s, back IS NOT NULL AS came, date_diff('day', day, coalesce(back, {AS_OF} - 1)) AS days FROM w),
+              r AS (SELECT s, days, count(*) AS n FROM t WHERE came GROUP BY ALL),
+              k AS (SELECT r.s, r.days, r.n, (SELECT count(*) FROM t WHERE t.s IS NOT DISTINCT FROM r.s AND t.days >= r.days) AS risk FROM r)
+            SELECT s AS specialty, days, risk AS at_risk, n AS returned,
+                   1 - (SELECT product(1 - q.n / q.risk) FROM k q WHERE q.s IS NOT DISTINCT FROM k.s AND q.days <= k.days) AS share_returned
+            FROM k"""
+    ),
+})

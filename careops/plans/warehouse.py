@@ -20,6 +20,7 @@ import os
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from careops.operators.people import PATIENT_COLUMNS, assign_coverage, conform_d
 from careops.operators.quality import constraint_audit
 from careops.operators.visits import APPOINTMENT_COLUMNS, backfill_visits, conform_visits, schedule_slots
 from careops.session import checkpoint_root, materialize, read_if_written
-from careops.sources.feeds import Feeds, read_feeds
+from careops.sources.feeds import CATALOG_SCHEMAS, FEED_SCHEMAS, Feeds, read_feeds
 
 TABLE_NAMES = [
     "Facilities", "Patients", "Doctors", "InsurancePlans", "PatientCoverage", "Appointments",
@@ -251,6 +252,7 @@ def load_published(spark: SparkSession, root: str, version: str | None = None) -
     return Warehouse(tables=tables)
 
 
+@cache
 def _code_digest() -> str:
     """Digest of this library's source, so a changed library never reuses an old build."""
     h = hashlib.sha1()
@@ -264,15 +266,24 @@ def _code_digest() -> str:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of the names, sizes and times of all files under ``path``, in any store that Spark reads."""
-    sc = spark.sparkContext
-    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
-    store = folder.getFileSystem(sc._jsc.hadoopConfiguration())
-    found, files = [], store.listFiles(folder, True)
-    while files.hasNext():
-        file = files.next()
-        found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
-    return hashlib.sha1("\n".join([str(store.makeQualified(folder)), *sorted(found)]).encode()).hexdigest()
+    """Digest of the place, size and time of each feed and catalog under ``path``, in any store that Spark reads.
+
+    It asks once for each table and never for the files of a table, so its cost
+    does not grow with the input. A table that is a folder carries the time of its
+    last change only in local and HDFS folders; elsewhere, and after a change
+    deep inside a folder, rebuild the warehouse to take in new rows.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    dated_folders = store.getUri().getScheme() in ("file", "hdfs")
+    found = [str(store.makeQualified(folder))]
+    for name in (*FEED_SCHEMAS, *CATALOG_SCHEMAS, "encounter_requests"):
+        table = hadoop.Path(folder, f"{name}.parquet")
+        if store.exists(table):
+            status = store.getFileStatus(table)
+            found.append(f"{name}:{status.getLen()}:{status.getModificationTime() if status.isFile() or dated_folders else ''}")
+    return hashlib.sha1("\n".join(found).encode()).hexdigest()
 
 
 def _fingerprint(spark: SparkSession, path: str, as_of: str) -> str:
