@@ -466,7 +466,7 @@ def _intake(spark, path):
         log_root = scratch_path(spark, "intake")
         result = intake.plan_intake(base, requests, DEFAULT_AS_OF, work_dir=f"{log_root}/_work/batch=0")
         intake.commit_intake(result, requests, log_root, 0)
-        receipts = intake.receipts_of(spark, log_root, [0])
+        receipts = intake.receipts_of(spark, log_root)
         _INTAKE_RUNS[key] = (result, receipts, log_root)
     return _INTAKE_RUNS[key]
 
