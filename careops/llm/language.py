@@ -27,17 +27,25 @@ TRAINING_WINDOWS = 4
 EPOCHS = 12
 #: Windows judged at once, so that the responses stay in the processor's cache.
 BLOCK = 64
+#: Runs of four letters count as known if this share of a language's training texts has them.
+KNOWN_SHARE = 0.02
+#: Runs that a text must have for their familiarity to be judged, and the size of the table that holds the known ones.
+LEAST_RUNS, RUN_TABLE = 60, 1 << 20
 
 
 @dataclass
 class ByteNetwork:
-    """``taps[w][i]``: response of each filter of width w to the byte at place i; ``dense``: pooled responses to languages."""
+    """``taps[w][i]``: response of each filter of width w to the byte at place i; ``dense``: pooled responses to languages.
+
+    ``known`` marks, for each language, the hashes of letter runs that are common in its training texts.
+    """
 
     languages: list[str]
     taps: dict[int, np.ndarray]
     bias: np.ndarray
     dense: np.ndarray
     offset: np.ndarray
+    known: np.ndarray
 
     def pair_tables(self) -> list[list[np.ndarray]]:
         """Per width, one table for every two adjacent taps, indexed by a pair of bytes."""
@@ -66,6 +74,27 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return grown / grown.sum(axis=1, keepdims=True)
 
 
+def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all runs of four bytes that belong to letters or are spaces, and a hash of each."""
+    letter = (data >= 128) | (data == 32) | (data >= 97) & (data <= 122)
+    places = np.flatnonzero(letter[:-3] & letter[1:-2] & letter[2:-1] & letter[3:]) if len(data) > 3 else np.zeros(0, np.int64)
+    value = np.zeros(len(places), np.uint32)
+    for i in range(4):
+        value = value << np.uint32(8) | data[places + i]
+    return places, value * np.uint32(0x9E3779B1) >> np.uint32(12)
+
+
+def _known_runs(texts: list[str], languages: list[str]) -> np.ndarray:
+    """A row for each language, in alphabetical order: which hashes of letter runs are common in its texts."""
+    known = []
+    for name in sorted(set(languages)):
+        held, own = np.zeros(RUN_TABLE, np.int32), [text for text, language in zip(texts, languages) if language == name]
+        for text in own:
+            held[np.unique(_runs(np.frombuffer(text.lower().encode("utf-8"), np.uint8))[1])] += 1
+        known.append(held >= max(1, KNOWN_SHARE * len(own)))
+    return np.array(known)
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Windows that cover each text of ``data`` from ``starts`` on, and the number of each one's text.
 
@@ -104,6 +133,7 @@ def train(texts: list[str], languages: list[str], seed: int = 7) -> ByteNetwork:
         np.zeros(len(WIDTHS) * FILTERS, np.float32),
         rng.normal(0, 0.3, (len(WIDTHS) * FILTERS, len(names))).astype(np.float32),
         np.zeros(len(names), np.float32),
+        _known_runs(texts, languages),
     )
     weights = [*net.taps.values(), net.bias, net.dense, net.offset]
     mean, square, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
@@ -161,15 +191,18 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", texts:
     return train([row.t for row in rows], [row.l for row in rows])
 
 
-def predict(df: DataFrame, network: ByteNetwork | None, text: str = "text") -> DataFrame:
-    """``df`` with columns ``lang_pred`` and ``score``, the mean probability over all windows of the whole text.
+def predict(df: DataFrame, network: ByteNetwork | None, text: str = "text", told: tuple[str, str, str] = ("lang_pred", "score", "familiar")) -> DataFrame:
+    """``df`` with the columns named in ``told``: the language, its mean probability over all windows, and how familiar the text is.
 
-    A text that is null or has no letter gets ``und`` and 0, and so does every
-    text if there is no network. Columns of these names are replaced.
+    The network can only choose among the languages it knows. ``familiar`` tells
+    whether the text may be in one of them at all: the share of its runs of four
+    letters that are common in the training texts, or 1 for a text too short to
+    judge. A text that is null or has no letter gets ``und`` and twice 0, and so
+    does every text if there is no network. Columns of these names are replaced.
     """
-    df = df.drop("lang_pred", "score")
+    df = df.drop(*told)
     if network is None:
-        return df.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return df.withColumns(dict(zip(told, (F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)))))
     judged, names = "judged_text", [f.name for f in df.schema]
     while judged in names:
         judged += "_"
@@ -184,22 +217,26 @@ def predict(df: DataFrame, network: ByteNetwork | None, text: str = "text") -> D
                 ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
                 data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
                 total = np.zeros((len(texts), len(languages)))
-                told = np.flatnonzero(valid)
-                for own in np.array_split(told, 1 + int((ends[-1] - ends[0]) >> 22)) if len(told) else []:
+                worded = np.flatnonzero(valid)
+                for own in np.array_split(worded, 1 + int((ends[-1] - ends[0]) >> 22)) if len(worded) else []:
                     windows, owner = _windows(data, ends[own], ends[own + 1] - ends[own])
                     np.add.at(total, own[owner], network.probabilities(windows, tables))
+                places, runs = _runs(data[ends[0] : ends[-1]])
+                first, last = np.searchsorted(places, ends[:-1] - ends[0]), np.searchsorted(places, ends[1:] - ends[0] - 3)
                 share = total / np.maximum(1e-9, total.sum(axis=1, keepdims=True))
                 best = share.argmax(axis=1)
+                familiar = np.array([network.known[k, runs[a:b]].mean() if b - a >= LEAST_RUNS else 1.0 for k, a, b in zip(best, first, last)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(batch.column(name) for name in names),
                         pa.array(np.where(valid, languages[best], UNDETERMINED), pa.string()),
                         pa.array(np.where(valid, np.clip(share.max(axis=1), 0, 1), 0.0), pa.float64()),
+                        pa.array(np.where(valid, familiar, 0.0), pa.float64()),
                     ],
-                    [*names, "lang_pred", "score"],
+                    [*names, *told],
                 )
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), "lang_pred string", "score double"])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), *(f"`{name}` {kind}" for name, kind in zip(told, ("string", "double", "double")))])
     return df.withColumn(judged, F.when(F.col(text).rlike(r"\p{L}"), F.lower(text))).mapInArrow(run, schema)
 
 
@@ -212,4 +249,4 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of every document with a network that learned from the documents not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     network = fit(docs.where(F.col("doc_id").isNotNull() & ~held_out()))
-    return predict(docs.select("doc_id", held_out().alias("held_out"), "text"), network).drop("text")
+    return predict(docs.select("doc_id", held_out().alias("held_out"), "text"), network).drop("text", "familiar")

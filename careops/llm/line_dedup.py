@@ -7,9 +7,11 @@ whole, from whatever documents their lines first came, however often they occur
 and in whatever order.
 
 A passage into which the earlier document has inserted lines is no such run. For
-these, documents are paired through the lines they share: each line leads from
-every document that holds it to the earliest one, which gives one pair per line
-and document however common a line is. The lines of a pair are aligned by
+these, documents are paired through what they share: each repeated line, and each
+two of them that stand close together, lead from every document that holds them to
+the earliest one. So a document is also compared with one that was first to bring
+lines together which others had singly. The number of pairs grows with the lines
+of a document, however common they are. The lines of a pair are aligned by
 patience diff: lines that occur once in both anchor the alignment, in the longest
 run that keeps their order, and each anchor grows over equal neighbours. Aligned
 blocks of enough words are deleted from the later document.
@@ -30,6 +32,8 @@ from careops.session import materialize
 
 #: Words in the shortest passage that is deleted.
 BLOCK_WORDS = 25
+#: How many repeated lines further on a line still counts as close.
+CLOSE = 3
 #: Runs are hashed as polynomials over this prime field, so each takes one step however long it is.
 PRIME, BASE = (1 << 127) - 1, 0x5851F42D4C957F2D14057B7EF767814F
 
@@ -167,17 +171,23 @@ def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     again = runs.join(held, "run").where("doc_id > source").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
     whole = again.mapInArrow(_covered, "doc_id long, lines array<int>")
 
-    line = listed.select("doc_id", F.explode(F.arrays_zip("hashes", "words")).alias("l")).select("doc_id", F.col("l.hashes").alias("hash"), F.col("l.words").alias("words")).where("words > 0")
-    source = line.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last").drop("last")
-    pairs = line.join(source, "hash").where("doc_id > source").groupBy("doc_id", "source").agg(F.sum("words").alias("shared")).where(F.col("shared") >= block_words)
+    line = listed.select("doc_id", F.posexplode(F.arrays_zip("hashes", "words")).alias("place", "l")).select("doc_id", "place", F.col("l.hashes").alias("hash"), F.col("l.words").alias("words")).where("words > 0")
+    source = line.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
+    repeated = materialize(line.join(source.select("hash", "source"), "hash"), "repeated_lines")
+    lines_of = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "hash", "words"))).alias("l"))
+    ahead = lambda x, i: F.transform(F.slice("l", i + 2, CLOSE), lambda y: F.struct(F.xxhash64(x["hash"], y["hash"]).alias("hash"), (x["words"] + y["words"]).alias("words")))
+    close = materialize(lines_of.select("doc_id", F.explode(F.flatten(F.transform("l", ahead))).alias("p")).select("doc_id", "p.*"), "close_lines")
+    brought = close.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last").select("hash", "source")
+    shared = repeated.select("doc_id", "source", "words").union(close.join(brought, "hash").select("doc_id", "source", "words")).where("doc_id > source")
+    pairs = shared.groupBy("doc_id", "source").agg(F.sum("words").alias("shared")).where(F.col("shared") >= block_words)
     first = listed.select(F.col("doc_id").alias("source"), F.col("hashes").alias("first"))
     aligned = pairs.select("doc_id", "source").join(first, "source").join(listed.withColumnRenamed("hashes", "second"), "doc_id").select("doc_id", "first", "second", "words")
     parted = aligned.mapInArrow(lambda batches: _shared(batches, block_words), "doc_id long, lines array<int>")
     return whole.union(parted).select("doc_id", F.explode("lines").alias("line")).distinct()
 
 
-def drop_repeated_lines(df: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``df`` without the passages that an earlier document has; column ``removed_lines`` counts the deleted lines.
+def drop_repeated_lines(df: DataFrame, block_words: int = BLOCK_WORDS, removed: str = "removed_lines") -> DataFrame:
+    """``df`` without the passages that an earlier document has; column ``removed`` counts the deleted lines.
 
     A passage is a run of equal lines, in the same order in both documents, of
     ``block_words`` words or more; spaces around a line do not matter. Shorter
@@ -187,14 +197,14 @@ def drop_repeated_lines(df: DataFrame, block_words: int = BLOCK_WORDS) -> DataFr
     stay as they are, rows that repeat a ``doc_id`` are not compared with each
     other, and all other columns are kept.
     """
-    df = df.drop("removed_lines")
+    df = df.drop(removed)
     gone = repeated_lines(df.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), block_words).groupBy("doc_id").agg(F.collect_set("line").alias("gone_"))
     lines = _lines(F.col("text"))
     left = F.filter(lines, lambda line, i: ~F.array_contains("gone_", i))
     joined = df.join(gone, "doc_id", "left")
     text = F.when(F.col("gone_").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     others = [F.col(f"`{name}`") if name != "text" else text.alias("text") for name in df.columns]
-    return joined.select(*others, F.coalesce(F.size("gone_"), F.lit(0)).alias("removed_lines"))
+    return joined.select(*others, F.coalesce(F.size("gone_"), F.lit(0)).alias(removed))
 
 
 def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

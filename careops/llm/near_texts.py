@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careops.llm.components import connected_components
+from careops.operators.components import connected_components
 from careops.llm.words import word_hashes
 from careops.session import materialize
 
@@ -66,7 +66,10 @@ def shingles(words: np.ndarray) -> np.ndarray:
 
 
 def signature(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """BagMinHash signature of a bag with distinct ``keys`` and their ``counts``."""
+    """BagMinHash signature of a bag with distinct ``keys`` and their ``counts``: per slot, what tells its first point from all others.
+
+    Times are sums whose rounding depends on the text, so they only decide which point is first.
+    """
     levels = 1 + np.ceil(np.log2(counts)).astype(np.int64)
     owner = np.repeat(np.arange(len(keys)), levels)
     level = np.arange(len(owner)) - np.repeat(np.cumsum(levels) - levels, levels)
@@ -76,7 +79,7 @@ def signature(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     weight = counts[owner]
     until = SLOTS * (np.log(SLOTS) + 3) / counts.sum()
     while True:
-        first = np.full(SLOTS, np.inf)
+        first, winner = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
         alive, time, drawn = np.arange(len(seed)), np.zeros(len(seed)), 0
         while len(alive):
             block = 1 + int(np.ceil(until * rate[alive].mean()))
@@ -86,11 +89,15 @@ def signature(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
             row, column = np.nonzero(times <= until)
             more = _mix(bits[row, column] ^ np.uint64(0xA0761D6478BD642F))
             within = base[alive][row] + rate[alive][row] * _uniform(_mix(more)) <= weight[alive][row]
-            np.minimum.at(first, (more[within] % np.uint64(SLOTS)).astype(np.int64), times[row, column][within])
+            slot, at, point = (more[within] % np.uint64(SLOTS)).astype(np.int64), times[row, column][within], more[within]
+            order = np.lexsort((at, slot))
+            order = order[np.diff(slot[order], prepend=-1) > 0]
+            order = order[at[order] < first[slot[order]]]
+            first[slot[order]], winner[slot[order]] = at[order], point[order]
             time[alive] = times[:, -1]
             alive, drawn = alive[times[:, -1] <= until], drawn + block
         if np.isfinite(first).all():
-            return first
+            return winner
         until *= 2
 
 
@@ -108,7 +115,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _lists(batch.column("words")):
             digest = np.frombuffer(hashlib.blake2b(words.tobytes(), digest_size=16).digest(), np.int64)
             keys, counts = np.unique(shingles(words), return_counts=True)
-            slots = signature(keys, counts).view(np.uint64).reshape(BANDS, SLOTS_IN_BAND)
+            slots = signature(keys, counts).reshape(BANDS, SLOTS_IN_BAND)
             key = _mix(salt + np.uint64(1))
             for i in range(SLOTS_IN_BAND):
                 key = _mix(key ^ slots[:, i])

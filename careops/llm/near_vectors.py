@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careops.llm.components import connected_components
+from careops.operators.components import connected_components
 from careops.session import materialize
 
 #: Vectors that share a signature on average, and the most of them in one block.
@@ -38,6 +38,13 @@ def tables_needed(threshold: float, bits: int, recall: float = RECALL) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - met)))
 
 
+def _unit(v: list[float]) -> np.ndarray:
+    """The vector at length 1, in double precision."""
+    v = np.asarray(v, float)
+    v = v / np.abs(v).max()  # so that squares neither overflow nor vanish
+    return v / np.sqrt(v @ v)
+
+
 def _signatures(vectors: list[np.ndarray], bits: int, tables: int) -> np.ndarray:
     """A row of table signatures for each vector; vectors of one length share hyperplanes."""
     out = np.empty((len(vectors), tables), np.int64)
@@ -59,8 +66,8 @@ def _compare(key: tuple, rows: pa.Table, threshold: float) -> pa.Table:
     table, low, high = key[0].as_py(), key[3].as_py(), key[4].as_py()
     order = np.argsort(rows.column("rep").to_numpy(), kind="stable")
     ids, copies, block = (rows.column(c).to_numpy()[order] for c in ("rep", "copies", "block"))
-    unit = np.array(rows.column("unit").to_pylist())[order]
-    marks = np.array(rows.column("marks").to_pylist())[order][:, :table]
+    unit = np.array([_unit(v) for v in rows.column("v").to_pylist()])[order]
+    marks = np.array(rows.column("before").to_pylist(), np.int32).reshape(len(ids), table)[order]
     links, parent = np.zeros(len(ids), np.int64), np.arange(len(ids))
     ones, others = (np.flatnonzero(block == b) for b in (low, high))
     waiting = []
@@ -104,24 +111,23 @@ def link_vectors(df: DataFrame, threshold: float = 0.95, ids: str = "vec_id", ve
     values = F.col(f"`{vector}`").cast("array<double>")
     wrong = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = F.coalesce(number.isNotNull() & ~F.exists(values, wrong) & F.exists(values, lambda x: x != 0), F.lit(False))
-    narrow = df.select(number.alias("vec_id"), F.when(usable, values).alias("v")).withColumns({"h1": F.when(F.col("v").isNotNull(), F.xxhash64("v")), "h2": F.when(F.col("v").isNotNull(), F.xxhash64(F.lit(1), "v"))})
+    # Single-precision input travels as such; every calculation is in double.
+    kind = "float" if df.select(F.col(f"`{vector}`")).dtypes[0][1] == "array<float>" else "double"
+    narrow = df.select(number.alias("vec_id"), F.when(usable, values.cast(f"array<{kind}>")).alias("v")).withColumns({"h1": F.when(F.col("v").isNotNull(), F.xxhash64("v")), "h2": F.when(F.col("v").isNotNull(), F.xxhash64(F.lit(1), "v"))})
     classes = materialize(
         narrow.where("v is not null").groupBy("h1", "h2", "vec_id").agg(F.any_value("v").alias("v")).groupBy("h1", "h2").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.any_value("v").alias("v")),
         "vectors",
     )
-    bits = max(2, round(math.log2(max(1, classes.count() / BUCKET))))
+    bits = min(30, max(2, round(math.log2(max(1, classes.count() / BUCKET)))))
     n_tables = tables_needed(threshold, bits)
 
     def sign(batches):
         for batch in batches:
-            values = [np.array(v) for v in batch.column("v").to_pylist()]
-            values = [v / np.abs(v).max() for v in values]  # so that squares neither overflow nor vanish
-            values = [v / np.sqrt(v @ v) for v in values]
-            marks = _signatures(values, bits, n_tables)
-            yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("copies"), pa.array(list(values), pa.list_(pa.float64())), pa.array(list(marks), pa.list_(pa.int64()))], ["rep", "copies", "unit", "marks"])
-
-    signed = materialize(classes.select("rep", "copies", "v").mapInArrow(sign, "rep long, copies long, unit array<double>, marks array<long>"), "signatures")
-    placed = signed.select("*", F.size("unit").alias("size"), F.posexplode("marks").alias("table", "mark"))
+            marks = _signatures([_unit(v) for v in batch.column("v").to_pylist()], bits, n_tables).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(marks), pa.list_(pa.int32()))], ["rep", "copies", "v", "marks"])
+
+    signed = materialize(classes.select("rep", "copies", "v").mapInArrow(sign, f"rep long, copies long, v array<{kind}>, marks array<int>"), "signatures")
+    placed = signed.select("*", F.size("v").alias("size"), F.posexplode("marks").alias("table", "mark"))
     crowded = materialize(placed.groupBy("table", "mark", "size").count().where(F.col("count") > BLOCK).withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count"), "crowded")
     if crowded.count() <= BROADCAST_ROWS:
         crowded = F.broadcast(crowded)
@@ -130,7 +136,7 @@ def link_vectors(df: DataFrame, threshold: float = 0.95, ids: str = "vec_id", ve
         placed.join(crowded, ["table", "mark", "size"], "left")
         .withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("rep"), blocks).cast("int")})
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("table", "mark", "size", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "rep", "copies", "block", "unit", "marks")
+        .select("table", "mark", "size", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "rep", "copies", "block", "v", F.slice("marks", F.lit(1), F.col("table")).alias("before"))
     )
     met = materialize(dealt.groupBy("table", "mark", "size", "low", "high").applyInArrow(lambda key, rows: _compare(key, rows, threshold), "rep long, links long, joined long"), "met")
     counts = met.groupBy("rep").agg(F.sum("links").alias("links"))

@@ -30,19 +30,21 @@ FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 ALL_DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]{1,64})(@[\w-]+(?:\.[\w-]+)+)")
-ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DAY = r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
-PERSON = r"\d{3}-\d\d-\d{4}(?!\d)"
-SECRET = r"(?=[0-9A-Fa-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?!\w)"
-PHONE = r"\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)"
+ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
+DAY = r"(?:[0-9]{4}-[0-9][0-9]-[0-9][0-9]|[0-9][0-9]\.[0-9][0-9]\.[0-9]{4}|[0-9][0-9]/[0-9][0-9]/[0-9]{4})(?![0-9])"
+PERSON = r"[0-9]{3}-[0-9][0-9]-[0-9]{4}(?![0-9])"
+SECRET = r"(?=[0-9A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?!\w)"
+PHONE = r"[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
+#: Ten digits in a row are taken for a phone number if area and exchange can exist.
+PLAIN = r"[2-9][0-9]{2}[2-9][0-9]{6}(?![0-9])"
 #: Cards are sought last, in rows of digit groups that end before anything of another format.
 NUMBERS = re.compile(
     r"(?<![\w.])(?:"
     rf"(?P<address>{ADDRESS})|(?P<day>{DAY})|(?P<person>{PERSON})|(?P<secret>{SECRET})"
-    rf"|(?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}(?!\d)|{PHONE}))"
-    rf"|(?P<card>(?=\d(?:[ -]?\d){{12}})\d+(?:[ -](?!{ADDRESS}|{DAY}|{PERSON}|{SECRET}|{PHONE})\d+)*)"
-    r")|(?<!\w)(?P<abroad>\+\d{1,3}[ .-]?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)"
-    r"|(?<!\w)(?P<local>\(\d{3}\)[ ]?\d{3}[ .-]\d{4})(?!\d)"
+    rf"|(?P<phone>(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{3}}\)[ ]?[0-9]{{3}}[ .-][0-9]{{4}}(?![0-9])|{PHONE}))|(?P<plain>{PLAIN})"
+    rf"|(?P<card>(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]+(?:[ -](?!{ADDRESS}|{DAY}|{PERSON}|{SECRET}|{PHONE}|{PLAIN})[0-9]+)*)"
+    r")|(?<!\w)(?P<abroad>\+[0-9]{1,3}[ .-]?(?:(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|[0-9]{10}))(?![0-9])"
+    r"|(?<!\w)(?P<local>\([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4})(?![0-9])"
 )
 #: Digits of a card, and the groups in which cards are written; other groups count only at the start of a row.
 CARD_DIGITS = range(13, 20)
@@ -55,14 +57,14 @@ def permute(value: int, size: int, kind: str, key: bytes, back: bool = False) ->
     half = isqrt(size - 1) + 1 if size > 1 else 1
     width = half.bit_length() // 8 + 9
     turns = range(ROUNDS - 1, -1, -1) if back else range(ROUNDS)
+    place = f"{kind} {size:x}"  # hexadecimal, as decimal digits of long numbers take too long
     while True:
         left, right = divmod(value, half)
         for turn in turns:
             side = left if turn % 2 else right
-            stream, block = b"", 0
-            while len(stream) < width:
-                stream += blake2b(f"{kind} {size} {turn} {block} {side}".encode(), key=key[:64]).digest()
-                block += 1
+            stream = blake2b(f"{place} {turn} {side:x}".encode(), key=key[:64]).digest()
+            if width > len(stream):
+                stream = b"".join(blake2b(stream + block.to_bytes(8, "big"), key=key[:64]).digest() for block in range(width // 64 + 1))
             moved = int.from_bytes(stream[:width], "big") * (-1 if back else 1)
             if turn % 2:
                 right = (right + moved) % half
@@ -91,7 +93,7 @@ def _next_card(groups: list[str], at: int) -> tuple[int, int] | None:
         ends, size = [], 0
         for end in range(start + 1, len(groups) + 1):
             size += len(groups[end - 1])
-            if size >= CARD_DIGITS.stop:
+            if size >= CARD_DIGITS.stop or len(groups[end - 1]) == 10:  # ten digits may be a phone number
                 break
             if size in CARD_DIGITS:
                 ends.append(end)
@@ -188,6 +190,11 @@ class Pseudonyms:
             while not _issued(digits):  # it could not be turned back
                 digits = self.digits(digits, kind)
             return _fill(text, digits)
+        if kind == "plain":
+            while True:
+                digits = self.digits(digits, kind)
+                if re.fullmatch(PLAIN, digits):
+                    return digits
         own = self.digits(digits[-10:], "phone")  # the country code stays
         return _fill(text, digits[:-10] + own)
 

@@ -20,6 +20,8 @@ from careops.llm.words import word_hashes
 
 #: Labelled texts that training reads at most for each value of the last category.
 TRAINING_TEXTS = 4000
+#: Distinct words of one text that training reads at most, chosen by their hashes.
+TRAINING_WORDS = 1000
 FOLDS = 4
 #: Words that a category's model may use, and how far (in standard deviations) their share must differ.
 WORDS, DIFFERENCE = 500, 4.0
@@ -95,13 +97,14 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], texts: int =
     """Train on at most ``texts`` labelled documents with, and as many without, the last of ``categories``.
 
     ``labels`` has ``doc_id`` and a 0/1 column per category, in the order of the
-    chain; rows with a null label are left out.
+    chain; rows with a null label are left out. Rows that repeat an id teach once each.
     """
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", *categories).dropna(), "doc_id").withColumn("order", F.xxhash64("doc_id"))
-    rows = []
-    for value in (0, 1):
-        side = known.where(F.col(categories[-1]).cast("int") == value).orderBy("order").limit(texts)
-        rows += side.select(F.array_distinct(word_hashes(F.col("text"))).alias("words"), *categories).toArrow().to_pylist()
+    told, last = labels.select("doc_id", *categories).dropna(), F.col(categories[-1]).cast("int")
+    # Documents are drawn by their labels alone, so that only the texts of those drawn are fetched.
+    drawn = [told.where(last == value).orderBy(F.xxhash64("doc_id"), *categories).limit(texts) for value in (0, 1)]
+    words = F.slice(F.array_sort(F.array_distinct(word_hashes(F.col("text")))), 1, TRAINING_WORDS)
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("doc_id", words.alias("words"), *categories).toArrow().to_pylist()
+    rows.sort(key=lambda r: (r["doc_id"], r["words"]))
     return train([np.array(r["words"], np.int64) for r in rows], np.array([[r[c] for c in categories] for r in rows]).reshape(len(rows), len(categories)), categories)
 
 

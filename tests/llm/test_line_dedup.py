@@ -70,3 +70,12 @@ def test_repeated_and_reordered_passages(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = [r.text for r in line_dedup.drop_repeated_lines(df).orderBy("doc_id").collect()]
     assert left == [texts[0], "y", texts[2], "z", "1\n2"]
+
+
+def test_passage_with_insertions_whose_lines_were_seen_singly(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(10)) for name in "abc")
+    parted, whole = f"{a}\nnew\n{b}\nother\n{c}", f"{a}\n{b}\n{c}"
+    for texts in ([parted, whole], [a, b, c, parted, whole]):
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        left = [r.text for r in line_dedup.drop_repeated_lines(df).orderBy("doc_id").collect()]
+        assert left == [*texts[:-1], ""]

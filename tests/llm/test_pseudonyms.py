@@ -45,9 +45,35 @@ def test_rows_of_numbers_can_be_turned_back():
     rng = random.Random(3)
     there, back, changed = Pseudonyms(b"secret"), Pseudonyms(b"secret", back=True), 0
     for _ in range(2000):
-        sizes = rng.choices((1, 2, 3, 4, 5, 6, 13, 16), (1, 1, 2, 12, 2, 2, 1, 1), k=rng.randrange(1, 14))
+        sizes = rng.choices((1, 2, 3, 4, 5, 6, 10, 13, 16), (1, 1, 2, 12, 2, 2, 1, 1, 1), k=rng.randrange(1, 14))
         text = "".join("".join(rng.choices("0123456789", k=n)) + rng.choice("  -") for n in sizes)
         hidden = there.replace(text)
         changed += hidden != text
         assert back.replace(hidden) == text
     assert changed > 300
+
+
+def test_very_long_secrets_and_foreign_digits():
+    # Made up for the test.
+    there, back = Pseudonyms(b"secret"), Pseudonyms(b"secret", back=True)
+    long = "a1" * 50_000
+    text = f"key {long}, call ٤٩٩-555-6503 or 499-555-6503, ١٢٣٤٥٦٧٨٩٠١٢٣٤٥٦"
+    hidden = there.replace(text)
+    assert long not in hidden and len(hidden) == len(text)
+    assert "499-555-6503" not in hidden and "٤٩٩-555-6503" in hidden and "١٢٣٤٥٦٧٨٩٠١٢٣٤٥٦" in hidden
+    assert back.replace(hidden) == text
+
+
+def test_phone_numbers_without_separators():
+    # Made up for the test.
+    there, back = Pseudonyms(b"secret"), Pseudonyms(b"secret", back=True)
+    for text in ("4995556503", "+14995556503", "+49 4995556503", "call 4995556503 2024"):
+        hidden = there.replace(text)
+        assert hidden != text and len(hidden) == len(text) and back.replace(hidden) == text
+    for text in ("1700000000", "0123456789", "49955565031"):
+        assert there.replace(text) == text
+
+
+def test_empty_table(spark):
+    df = spark.createDataFrame([], "doc_id long, text string")
+    assert pseudonyms.pseudonymise(df, b"secret").count() == 0

@@ -22,3 +22,13 @@ def test_entries_count_only_while_they_stand(spark):
     assert all(r.entry == r.expected and r.blocked == (r.expected is not None) and r.category == "c" for r in rows)
     assert not any(r.blocked for r in url_lists.judge_captures(captures, entries.limit(0)).collect())
     assert url_lists.judge_captures(captures.limit(0), entries).count() == 0
+
+
+def test_every_part_of_a_path_is_looked_up(spark):
+    entries = spark.createDataFrame([("example.org/a/b", "x", "2024-01-01", True), ("Example.org/A/b/c/", "y", "2024-01-01", True), ("deep.net", "z", "2024-01-01", True)], "address string, category string, day string, listed boolean")
+    cases = {
+        "http://example.org/a/b/d?q=/c": "example.org/a/b", "http://www.example.org/a/b": "example.org/a/b", "http://example.org/a/b/c/d/e": "example.org/a/b/c",
+        "http://example.org/a": None, "http://example.org/a/bc": None, "http://example.org/x/a/b": None, "http://deep.net/1/2/3/4/5": "deep.net",
+    }
+    captures = spark.createDataFrame([(url, "2024-02-01") for url in cases], "url string, fetched_at string")
+    assert {r.url: r.entry for r in url_lists.judge_captures(captures, entries).collect()} == cases
