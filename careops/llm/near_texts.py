@@ -90,10 +90,11 @@ def signature(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
             more = _mix(bits[row, column] ^ np.uint64(0xA0761D6478BD642F))
             within = base[alive][row] + rate[alive][row] * _uniform(_mix(more)) <= weight[alive][row]
             slot, at, point = (more[within] % np.uint64(SLOTS)).astype(np.int64), times[row, column][within], more[within]
-            order = np.lexsort((at, slot))
-            order = order[np.diff(slot[order], prepend=-1) > 0]
-            order = order[at[order] < first[slot[order]]]
-            first[slot[order]], winner[slot[order]] = at[order], point[order]
+            order = np.argsort(-at)  # of points in one slot the last to be written is the first in time
+            now, named = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
+            now[slot[order]], named[slot[order]] = at[order], point[order]
+            winner = np.where(now < first, named, winner)
+            first = np.minimum(first, now)
             time[alive] = times[:, -1]
             alive, drawn = alive[times[:, -1] <= until], drawn + block
         if np.isfinite(first).all():
