@@ -31,6 +31,8 @@ BLOCK = 64
 KNOWN_SHARE = 0.02
 #: Runs that a text must have for their familiarity to be judged, and the size of the table that holds the known ones.
 LEAST_RUNS, RUN_TABLE = 60, 1 << 20
+#: Bytes of a text whose runs are hashed at once, and bytes that are cut into windows at once.
+STRETCH, PORTION = 1 << 18, 1 << 20
 
 
 @dataclass
@@ -74,14 +76,23 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return grown / grown.sum(axis=1, keepdims=True)
 
 
-def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all runs of four bytes that belong to letters or are spaces, and a hash of each."""
+def _runs(data: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of four bytes that belong to letters or are spaces."""
     letter = (data >= 128) | (data == 32) | (data >= 97) & (data <= 122)
-    places = np.flatnonzero(letter[:-3] & letter[1:-2] & letter[2:-1] & letter[3:]) if len(data) > 3 else np.zeros(0, np.int64)
-    value = np.zeros(len(places), np.uint32)
-    for i in range(4):
-        value = value << np.uint32(8) | data[places + i]
-    return places, value * np.uint32(0x9E3779B1) >> np.uint32(12)
+    value = np.zeros(max(0, len(data) - 3), np.uint32)
+    for i in range(4 if len(value) else 0):
+        value = value << np.uint32(8) | data[i : i + len(value)]
+    whole = letter[:-3] & letter[1:-2] & letter[2:-1] & letter[3:] if len(value) else np.zeros(0, bool)
+    return value[whole] * np.uint32(0x9E3779B1) >> np.uint32(12)
+
+
+def _familiar(data: np.ndarray, known: np.ndarray) -> float:
+    """Share of the letter runs of a text that are known; 1 if there are too few to judge."""
+    runs = found = 0
+    for start in range(0, len(data), STRETCH):
+        part = _runs(data[start : start + STRETCH + 3])
+        runs, found = runs + len(part), found + int(known[part].sum())
+    return found / runs if runs >= LEAST_RUNS else 1.0
 
 
 def _known_runs(texts: list[str], languages: list[str]) -> np.ndarray:
@@ -90,7 +101,7 @@ def _known_runs(texts: list[str], languages: list[str]) -> np.ndarray:
     for name in sorted(set(languages)):
         held, own = np.zeros(RUN_TABLE, np.int32), [text for text, language in zip(texts, languages) if language == name]
         for text in own:
-            held[np.unique(_runs(np.frombuffer(text.lower().encode("utf-8"), np.uint8))[1])] += 1
+            held[np.unique(_runs(np.frombuffer(text.lower().encode("utf-8"), np.uint8)))] += 1
         known.append(held >= max(1, KNOWN_SHARE * len(own)))
     return np.array(known)
 
@@ -218,14 +229,13 @@ def predict(df: DataFrame, network: ByteNetwork | None, text: str = "text", told
                 data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
                 total = np.zeros((len(texts), len(languages)))
                 worded = np.flatnonzero(valid)
-                for own in np.array_split(worded, 1 + int((ends[-1] - ends[0]) >> 22)) if len(worded) else []:
+                for own in np.array_split(worded, 1 + int(ends[-1] - ends[0]) // PORTION) if len(worded) else []:
                     windows, owner = _windows(data, ends[own], ends[own + 1] - ends[own])
                     np.add.at(total, own[owner], network.probabilities(windows, tables))
-                places, runs = _runs(data[ends[0] : ends[-1]])
-                first, last = np.searchsorted(places, ends[:-1] - ends[0]), np.searchsorted(places, ends[1:] - ends[0] - 3)
                 share = total / np.maximum(1e-9, total.sum(axis=1, keepdims=True))
                 best = share.argmax(axis=1)
-                familiar = np.array([network.known[k, runs[a:b]].mean() if b - a >= LEAST_RUNS else 1.0 for k, a, b in zip(best, first, last)])
+                familiar = np.ones(len(texts))
+                familiar[worded] = [_familiar(data[ends[i] : ends[i + 1]], network.known[best[i]]) for i in worded]
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(batch.column(name) for name in names),
