@@ -25,7 +25,9 @@ from careops import DEFAULT_AS_OF
 from careops.operators import quality
 from careops.plans import analytics, care_patterns, dashboard, demand_forecast, follow_up, intake, panels, patients, raw_reports, release, reports
 from careops.plans.changes import warehouse_changes
+from careops.plans.doctor_network import doctor_referral_rank as rank_doctors
 from careops.plans.duplicate_patients import probable_duplicates
+from careops.plans.name_index import indexed_names, search_names, write_name_index
 from careops.plans.warehouse import build_warehouse, input_fingerprint, table_counts, table_sizes, warehouse_for
 from careops.session import checkpoint_root, materialize, scratch_path
 from careops.sources.export import export_csv, export_json, read_report_csv, read_report_json
@@ -336,6 +338,10 @@ def overlapping_prescriptions(spark, path):
     return follow_up.overlapping_prescriptions(_t(spark, path))
 
 
+def peak_active_prescriptions(spark, path):
+    return follow_up.peak_active_prescriptions(_t(spark, path))
+
+
 def double_bookings(spark, path):
     """Clashes among coming visits, those that the intake has added included."""
     return follow_up.double_bookings(_with_intake(spark, path))
@@ -356,6 +362,10 @@ def doctor_continuity(spark, path):
     return care_patterns.doctor_continuity(_t(spark, path))
 
 
+def doctor_referral_rank(spark, path):
+    return rank_doctors(_t(spark, path))
+
+
 def time_to_next_visit(spark, path, as_of=DEFAULT_AS_OF):
     return care_patterns.time_to_next_visit(_t(spark, path, as_of), as_of)
 
@@ -390,6 +400,25 @@ def patient_search(spark, path, text="mar"):
     return patients.search_patients(_t(spark, path), text)
 
 
+def _name_index(spark, path):
+    """The folder of the name index of the published warehouse, written by the first job that needs it."""
+    wh = _wh(spark, path)
+    folder = f"{wh.folder}/_name_index"
+    if indexed_names(spark, folder) is None:
+        write_name_index(wh["Patients"], folder)
+    return folder
+
+
+def patient_search_index(spark, path):
+    """Write the name index, unless the published warehouse has one, and return its names."""
+    return indexed_names(spark, _name_index(spark, path))
+
+
+def misspelt_patient_search(spark, path, text="marai"):
+    """Patients with a first, last or full name within two edits of ``text``, nearest first, read from the name index."""
+    return search_names(spark, _name_index(spark, path), text)
+
+
 def patient_profile(spark, path, patient_id="", as_of=DEFAULT_AS_OF):
     return patients.patient_profile(_t(spark, path, as_of), _cohort(spark, patient_id))
 

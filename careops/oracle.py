@@ -965,6 +965,17 @@ ORACLE_SQL.update({
              AND (a.StartDate < b.StartDate OR a.StartDate = b.StartDate AND a.PrescriptionID < b.PrescriptionID)
            JOIN Medications m ON m.MedicationID = a.MedicationID JOIN Medications n ON n.MedicationID = b.MedicationID AND n.Category = m.Category"""
     ),
+    "peak_active_prescriptions": _wh(
+        """, placed AS (SELECT FacilityID, StartDate, EndDate FROM Prescriptions JOIN Appointments USING (AppointmentID)),
+             days AS (SELECT FacilityID, unnest(generate_series(StartDate, EndDate, INTERVAL 1 DAY))::DATE AS day FROM placed),
+             running AS (SELECT FacilityID, day, count(*) AS n FROM days GROUP BY ALL),
+             top AS (SELECT FacilityID, day, n FROM running r WHERE n = (SELECT max(n) FROM running s WHERE s.FacilityID = r.FacilityID)),
+             stretches AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY FacilityID ORDER BY day) AS INTEGER) AS stretch FROM top)
+           SELECT FacilityID AS facility_id, FacilityName AS facility, coalesce(max(n), 0) AS peak, min(day) AS peakStart,
+                  max(day) FILTER (stretch = first_stretch) AS peakEnd, nullif(count(day), 0) AS peakDays
+           FROM Facilities LEFT JOIN (SELECT *, min(stretch) OVER (PARTITION BY FacilityID) AS first_stretch FROM stretches) USING (FacilityID)
+           GROUP BY ALL"""
+    ),
     "no_show_followup": _wh(
         f"""SELECT a.PatientID AS patientId, p.FirstName || ' ' || p.LastName AS patient, p.Email AS email, a.AppointmentID AS appointmentId,
                    a.AppointmentDate AS visitDate, a.AppointmentStatus AS status, d.DoctorName AS doctor, d.Specialization AS specialty,

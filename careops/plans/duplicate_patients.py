@@ -39,14 +39,14 @@ def own_pieces(name: Column) -> Column:
     return F.array(*(_piece(name, size, k, _cut(size, k)) for k in range(EDITS + 1)))
 
 
-def wanted_pieces(name: Column) -> Column:
-    """Pieces that a name of equal length, or up to two characters shorter, must have one of to be within two edits.
+def wanted_pieces(name: Column, longer: int = 0) -> Column:
+    """Pieces that a name of equal length, up to two characters shorter or up to ``longer`` longer, must have one of to be within two edits.
 
     With k pieces before it changed, a piece has moved by at most k places; as many
     of the remaining edits can follow it, which bounds its place from the end too.
     """
     size, found = F.length(name), []
-    for shorter in range(EDITS + 1):
+    for shorter in range(-longer, EDITS + 1):
         length = size - shorter
         for k in range(EDITS + 1):
             low, high = max(-k, shorter - (EDITS - k)), min(k, shorter + (EDITS - k))

@@ -70,12 +70,13 @@ def catalog_tables(feeds: Feeds) -> dict[str, DataFrame]:
 
 @dataclass
 class Warehouse:
-    """The twelve warehouse tables plus the build's intermediate stages."""
+    """The twelve warehouse tables plus the build's intermediate stages; ``folder`` is where they were published, if they were."""
 
     tables: dict[str, DataFrame]
     stages: dict[str, DataFrame] = field(default_factory=dict)
     as_of: str = DEFAULT_AS_OF
     written: dict[str, str] = field(default_factory=dict)
+    folder: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -230,7 +231,7 @@ def publish_warehouse(wh: Warehouse, root: str, version: str | None = None, audi
             raise AuditFailed("; ".join(f"{r['rule']}={r['violations']}" for r in bad))
     entry = spark.createDataFrame([(version, wh.as_of, int(time.time()))], "version string, as_of string, published_at long")
     entry.write.mode("append").parquet(f"{root.rstrip('/')}/{MANIFEST}")
-    return Warehouse(tables=written, stages=wh.stages, as_of=wh.as_of)
+    return Warehouse(tables=written, stages=wh.stages, as_of=wh.as_of, folder=base)
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -249,7 +250,7 @@ def load_published(spark: SparkSession, root: str, version: str | None = None) -
         raise FileNotFoundError(f"no published warehouse under {root}")
     base = f"{root.rstrip('/')}/v={version}"
     tables = {name: spark.read.parquet(f"{base}/{name}") for name in TABLE_NAMES}
-    return Warehouse(tables=tables)
+    return Warehouse(tables=tables, folder=base)
 
 
 @cache

@@ -98,6 +98,23 @@ def test_overlaps_of_random_prescriptions(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_peak_of_running_prescriptions_by_hand(spark):
+    visits = [(1, 0, 0, "Completed")] * 2
+    day = lambda n: None if n is None else DAY + dt.timedelta(days=n)
+
+    def peak(*spans):
+        rows = [(i, i % 2, day(a), day(b)) for i, (a, b) in enumerate(spans)]
+        wh = small_warehouse(spark, visits, ["A"]) | {"Prescriptions": spark.createDataFrame(rows, "PrescriptionID long, AppointmentID long, StartDate date, EndDate date")}
+        found = {r.facility_id: tuple(r)[2:] for r in follow_up.peak_active_prescriptions(wh).collect()}
+        assert found[2] == (0, None, None, None)
+        return found[1]
+
+    # Days 3 to 5 and day 20 have two; one that starts the day after another ends does not overlap it.
+    assert peak((0, 5), (3, 9), (10, 20), (20, 20), (8, 7), (None, 4)) == (2, day(3), day(5), 4)
+    assert peak((0, None), (4, None)) == (2, day(4), None, None)
+    assert peak() == (0, None, None, None)
+
+
 def test_forecast_of_steady_growing_and_idle_facilities(spark, data_root):
     visits = [(1, 0, day, "Completed") for day in range(-700, 98) for _ in range(2)]
     rows = {(r.facility_id, r.week): r for r in visit_demand_forecast(small_warehouse(spark, visits, ["A"])).collect()}
