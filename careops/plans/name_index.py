@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careops.functions.text import full_name, strip_ws
@@ -23,6 +23,10 @@ from careops.streaming.intake import publish_epoch, read_epoch
 NAMES_PER_PATIENT = 3
 
 
+def _any(conditions: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, conditions, F.lit(False))
+
+
 def write_name_index(patients: DataFrame, folder: str) -> None:
     """Write the index of ``patients`` under ``folder``. Patients without any name are not in it."""
     first, last = (F.lower(strip_ws(c)) for c in ("FirstName", "LastName"))
@@ -52,11 +56,12 @@ def search_names(spark: SparkSession, folder: str, text: str, k: int = 10) -> Da
     terms, people = read_epoch(spark, f"{folder}/terms"), read_epoch(spark, f"{folder}/people")
     edits = F.levenshtein("term", F.lit(text), EDITS)
     pieces = spark.range(1).select(wanted_pieces(F.lit(text), longer=EDITS)).first()[0] if text else []
+    # Single comparisons rather than a list: Parquet skips by a long list's first and last value only.
     held = [(F.col("text") == p["text"]) & (F.col("length") == p["length"]) & (F.col("piece") == p["piece"]) for p in pieces]
-    near = terms.where(reduce(lambda a, b: a | b, held, F.lit(False))).select("term", edits.alias("edits")).where("edits >= 0").distinct()
+    near = terms.where(_any(held)).select("term", edits.alias("edits")).where("edits >= 0").distinct()
     # Every name has a patient and no patient has more than three names, so so many names, and rows, hold k patients.
     enough = k * NAMES_PER_PATIENT
     names = [r["term"] for r in near.orderBy("edits", "term").limit(enough).collect()]
-    rows = people.where(F.col("term").isin(names)).withColumn("edits", edits).orderBy("edits", "term", "id").limit(enough)
+    rows = people.where(_any([F.col("term") == n for n in names])).withColumn("edits", edits).orderBy("edits", "term", "id").limit(enough)
     best = rows.groupBy("id").agg(F.min_by(F.struct("name", "email", "term", "edits"), F.struct("edits", "term")).alias("best"))
     return best.select("id", "best.name", "best.email", F.col("best.term").alias("matched"), F.col("best.edits").cast("long").alias("edits")).orderBy("edits", "matched", "id").limit(k)
