@@ -34,6 +34,7 @@ from careops.sources.export import export_csv, export_json, read_report_csv, rea
 from careops.sources.feeds import import_csv, read_feeds, read_requests, table_path
 from careops.streaming.facility_board import start_facility_board
 from careops.streaming.intake import publish_epoch, read_epoch, read_request_stream, start_hourly_counts, start_intake_stream
+from careops.streaming.repeats import read_repeat_alarms, start_repeat_alarms
 
 
 def _wh(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF):
@@ -573,3 +574,11 @@ def live_facility_board(spark, path, inbox=None, files_per_batch=1):
     stream = _request_stream(spark, path, inbox, files_per_batch)
     start_facility_board(stream, _t(spark, path), f"{run}/log", f"{run}/board", f"{run}/checkpoint").awaitTermination()
     return read_epoch(spark, f"{run}/board")
+
+
+def repeat_submission_alarm(spark, path, inbox=None, files_per_batch=1):
+    """Watch the submissions for requests sent twice within ten minutes and return all alarms."""
+    run = scratch_path(spark, "repeat-alarm")
+    stream = _request_stream(spark, path, inbox, files_per_batch)
+    start_repeat_alarms(stream, f"{run}/alarms", f"{run}/checkpoint").awaitTermination()
+    return read_repeat_alarms(spark, f"{run}/alarms")

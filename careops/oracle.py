@@ -1015,3 +1015,11 @@ ORACLE_SQL.update({
             FROM k"""
     ),
 })
+
+ORACLE_SQL["repeat_submission_alarm"] = f"""
+    WITH sent AS (SELECT *, dense_rank() OVER (ORDER BY {', '.join(_REQUEST_TEXTS)}) AS content FROM encounter_requests),
+    known AS (SELECT r.src_ord AS arrived, m.src_ord, m.submitted_at FROM sent r JOIN sent m ON m.content = r.content AND m.src_ord <= r.src_ord),
+    steps AS (SELECT *, submitted_at - lag(submitted_at) OVER (PARTITION BY arrived ORDER BY submitted_at, src_ord) > INTERVAL 10 MINUTE AS apart FROM known),
+    chains AS (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY arrived ORDER BY submitted_at, src_ord) AS chain FROM steps),
+    repeats AS (SELECT arrived AS src_ord, min(src_ord) AS first_src_ord FROM chains GROUP BY arrived, chain HAVING count(*) > 1 AND max(src_ord) = arrived)
+    SELECT src_ord, first_src_ord, submitted_at, first_name, last_name, facility_id FROM repeats JOIN sent USING (src_ord)"""
