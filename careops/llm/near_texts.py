@@ -32,6 +32,8 @@ THRESHOLD = 0.8
 #: A pair at the threshold shares one of 20 bands of 5 slots with a probability over 0.999.
 BANDS, SLOTS_IN_BAND = 20, 5
 SLOTS = BANDS * SLOTS_IN_BAND
+#: Short texts are signed together, up to about so many shingles and slots, and at least so many points drawn at once.
+SIGNED_AT_ONCE, LEAST_DRAWS = 50_000, 8_000
 #: Members of each candidate group that all others are compared with first.
 CENTRES = 4
 #: Texts compared at once in the groups that this leaves in several parts, and shingles of them.
@@ -65,41 +67,44 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return _mix(found)
 
 
-def signature(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """BagMinHash signature of a bag with distinct ``keys`` and their ``counts``: per slot, what tells its first point from all others.
+def signatures(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """BagMinHash signatures, a row per bag of distinct keys and their counts: per slot, what tells its first point from all others.
 
-    Times are sums whose rounding depends on the text, so they only decide which point is first.
+    Times are sums whose rounding depends on the other bags, so they only decide which point is first.
     """
+    counts = np.concatenate([c for _, c in bags])
+    bag = np.repeat(np.arange(len(bags)), [len(k) for k, _ in bags])
+    until = SLOTS * (np.log(SLOTS) + 3) / np.bincount(bag, counts)
     levels = 1 + np.ceil(np.log2(counts)).astype(np.int64)
-    owner = np.repeat(np.arange(len(keys)), levels)
+    owner = np.repeat(np.arange(len(counts)), levels)
     level = np.arange(len(owner)) - np.repeat(np.cumsum(levels) - levels, levels)
     rate = np.where(level > 0, 2.0 ** (level - 1), 1.0)
     base = np.where(level > 0, rate, 0.0)
-    seed = _mix(keys[owner] + level.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
-    weight = counts[owner]
-    until = SLOTS * (np.log(SLOTS) + 3) / counts.sum()
-    while True:
-        first, winner = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
-        alive, time, drawn = np.arange(len(seed)), np.zeros(len(seed)), 0
+    seed = _mix(np.concatenate([k for k, _ in bags])[owner] + level.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+    bag, weight = bag[owner], counts[owner]
+    first, winner = np.full(len(bags) * SLOTS, np.inf), np.zeros(len(bags) * SLOTS, np.uint64)
+    unfilled = np.ones(len(bags), bool)
+    while unfilled.any():
+        alive = np.flatnonzero(unfilled[bag])
+        time, drawn = np.zeros(len(alive)), 0
         while len(alive):
-            block = 1 + int(np.ceil(until * rate[alive].mean()))
+            block = max(1, LEAST_DRAWS // len(alive))
             draws = np.arange(drawn, drawn + block, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             bits = _mix(seed[alive][:, None] + draws)
-            times = time[alive][:, None] + np.cumsum(-np.log(_uniform(bits)), axis=1) / rate[alive][:, None]
-            row, column = np.nonzero(times <= until)
-            more = _mix(bits[row, column] ^ np.uint64(0xA0761D6478BD642F))
-            within = base[alive][row] + rate[alive][row] * _uniform(_mix(more)) <= weight[alive][row]
-            slot, at, point = (more[within] % np.uint64(SLOTS)).astype(np.int64), times[row, column][within], more[within]
-            order = np.argsort(-at)  # of points in one slot the last to be written is the first in time
-            now, named = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
-            now[slot[order]], named[slot[order]] = at[order], point[order]
-            winner = np.where(now < first, named, winner)
-            first = np.minimum(first, now)
-            time[alive] = times[:, -1]
-            alive, drawn = alive[times[:, -1] <= until], drawn + block
-        if np.isfinite(first).all():
-            return winner
-        until *= 2
+            times = time[:, None] + np.cumsum(-np.log(_uniform(bits)), axis=1) / rate[alive][:, None]
+            row, column = np.nonzero(times <= until[bag[alive]][:, None])
+            at, point, row = times[row, column], _mix(bits[row, column] ^ np.uint64(0xA0761D6478BD642F)), alive[row]
+            within = base[row] + rate[row] * _uniform(_mix(point)) <= weight[row]
+            at, point, slot = at[within], point[within], (bag[row] * SLOTS + (point % np.uint64(SLOTS)).astype(np.int64))[within]
+            np.minimum.at(first, slot, at)
+            won = at == first[slot]
+            winner[slot[won]] = point[won]
+            until = np.minimum(until, first.reshape(-1, SLOTS).max(axis=1))  # later points of a filled signature cannot win
+            more = times[:, -1] <= until[bag[alive]]
+            alive, time, drawn = alive[more], times[more, -1], drawn + block
+        unfilled = np.isinf(first).reshape(-1, SLOTS).any(axis=1)
+        until[unfilled] *= 2
+    return winner.reshape(-1, SLOTS)
 
 
 def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
@@ -108,22 +113,31 @@ def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(ends[:-1], ends[1:]))
 
 
+def _band_keys(bags: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """For each bag a key per band of its signature."""
+    slots = signatures(bags).reshape(-1, BANDS, SLOTS_IN_BAND)
+    key = np.broadcast_to(_mix(np.arange(BANDS, dtype=np.uint64) + np.uint64(1)), slots.shape[:2])
+    for i in range(SLOTS_IN_BAND):
+        key = _mix(key ^ slots[:, :, i])
+    return list(key.view(np.int64))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each text: a digest of its words, the size of its bag and a key per band."""
-    salt = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
-        h1, h2, sizes, bands = [], [], [], []
+        h1, h2, sizes, bands, bags, held = [], [], [], [], [], 0
         for words in _lists(batch.column("words")):
             digest = np.frombuffer(hashlib.blake2b(words.tobytes(), digest_size=16).digest(), np.int64)
             keys, counts = np.unique(shingles(words), return_counts=True)
-            slots = signature(keys, counts).reshape(BANDS, SLOTS_IN_BAND)
-            key = _mix(salt + np.uint64(1))
-            for i in range(SLOTS_IN_BAND):
-                key = _mix(key ^ slots[:, i])
             h1.append(digest[0])
             h2.append(digest[1])
             sizes.append(int(counts.sum()))
-            bands.append(key.view(np.int64))
+            bags.append((keys, counts))
+            held += SLOTS + len(keys)
+            if held >= SIGNED_AT_ONCE:
+                bands += _band_keys(bags)
+                bags, held = [], 0
+        bands += _band_keys(bags) if bags else []
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(h1, pa.int64()), pa.array(h2, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "h1", "h2", "size", "bands"])
 
 

@@ -50,10 +50,17 @@ def test_signature_estimates_weighted_similarity():
     rng = np.random.default_rng(1)
     keys = np.sort(rng.integers(1, 2**63, 60).astype(np.uint64))
     a, b = rng.integers(1, 12, 60), rng.integers(1, 12, 60)
-    agree = [np.mean(near_texts.signature(k := keys + np.uint64(i), a) == near_texts.signature(k, b)) for i in range(60)]
+    agree = [np.mean(np.equal(*near_texts.signatures([(k := keys + np.uint64(i), a), (k, b)]))) for i in range(60)]
     assert abs(np.mean(agree) - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
+def test_a_signature_does_not_depend_on_the_texts_signed_with_it():
+    rng = np.random.default_rng(2)
+    bags = [(np.sort(rng.integers(1, 2**63, n).astype(np.uint64)), rng.integers(1, 9, n)) for n in (1, 2, 700, 1, 40, 20_000, 5)]
+    together = near_texts.signatures(bags)
+    assert all((near_texts.signatures([bag])[0] == row).all() for bag, row in zip(bags, together))
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(3, "a b c d e f g"), (3, "a b c d e f g"), (None, "a b c d e f g"), (9, "A b, c d e f g")], "doc_id long, text string")
     found = Counter((r.doc_id, r.group_id) for r in near_texts.group_texts(df).collect())
