@@ -256,12 +256,13 @@ def group_texts(df: DataFrame, text: str = "text") -> DataFrame:
     return docs.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
 
 
-def keep_one(df: DataFrame) -> DataFrame:
+def keep_one(df: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """The documents of ``df`` that stay: one of each group of near-duplicates, that with the smallest ``doc_id``.
 
     All columns stay as they are. Of rows that repeat a ``doc_id`` one stays; rows with a null one all do.
+    ``groups`` is the result of :func:`group_texts` for ``df``, if the caller has it.
     """
-    kept = group_texts(df).where("doc_id = group_id").select("doc_id").distinct()
+    kept = (group_texts(df) if groups is None else groups).where("doc_id = group_id").select("doc_id").distinct()
     known = df.where("doc_id is not null").join(kept, "doc_id", "left_semi").select(df.columns).dropDuplicates(["doc_id"])
     return known.union(df.where("doc_id is null"))
 
