@@ -76,3 +76,7 @@ def test_running_counts_number_flagged_rows(spark):
     for k, a, b in sorted(rows):
         n, na, nb = n + 1, na + int(a), nb + int(b)
         assert got[k] == (n, na, nb)
+
+
+def test_a_million_ids_are_work_for_many_tasks(spark):
+    assert spark.range(1 << 20).select(cell_of("id")).distinct().count() >= 16
