@@ -5,6 +5,7 @@ import os
 import pytest
 
 from careops import jobs
+from careops.operators.billing import allocate_line_items
 from careops.operators.keys import first_per_key, positions_in_group
 
 
@@ -33,3 +34,12 @@ def test_first_row_per_key_combines_map_side(spark):
 def test_reports_have_no_cartesian_products(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_charge_lines_are_written_out_after_the_last_shuffle(spark):
+    bills = spark.range(100).selectExpr("id AS src_ord", "string(id) AS InvoiceID", "id AS AppointmentID", "id AS TotalCharge")
+    done = spark.range(100).selectExpr("id AS ProcedureRecordID", "'Review' AS ProcedureName", "id AS AppointmentID")
+    lines = allocate_line_items(bills, done, bills.limit(9), bills.limit(5))
+    assert lines.count() == 314
+    after, exchange, _ = _plan(lines).partition("Exchange")
+    assert exchange and "Facility fee" in after
