@@ -1,10 +1,12 @@
 """The physical plans keep the properties the design relies on at scale."""
 
 import os
+import re
 
 import pytest
 
 from careops import jobs
+from careops.operators import quality
 from careops.operators.billing import allocate_line_items
 from careops.operators.keys import first_per_key, positions_in_group
 
@@ -43,3 +45,20 @@ def test_charge_lines_are_written_out_after_the_last_shuffle(spark):
     assert lines.count() == 314
     after, exchange, _ = _plan(lines).partition("Exchange")
     assert exchange and "Facility fee" in after
+
+
+def test_longer_feeds_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_IN_TASK", 100)
+    patients = spark.range(1000).selectExpr("id AS src_ord", "id % 990 AS patient_id")
+    doctors = spark.range(20).selectExpr("id AS src_ord", "nullif(id % 10, 3) AS doctor_id")
+    visits = spark.range(1000).selectExpr("id AS src_ord", "id AS appointment_id")
+    procedures = spark.range(1000).selectExpr("id AS src_ord", "nullif(id + 30, 35) AS appointment_id")
+    dropped = quality.dropped_feed_rows(patients, doctors, visits, procedures)
+    found = {(r["feed"], r["src_ord"]) for r in dropped.collect()}
+    assert found == {
+        *(("patient_feed", i) for i in range(990, 1000)), *(("doctor_feed", i) for i in range(10, 20) if i != 13),
+        ("procedure_feed", 5), *(("procedure_feed", i) for i in range(994, 1000)),
+    }
+    assert dropped.count() == len(found)
+    shuffles = re.findall(r"hashpartitioning\((\w+)#\d+L?, (\d+)\)", _plan(dropped))
+    assert set(shuffles) == {("patient_id", "11"), ("appointment_id", "11")}  # the doctors fit into one task
