@@ -6,8 +6,9 @@ import re
 import pytest
 
 from careops import jobs
-from careops.operators import quality
-from careops.operators.billing import allocate_line_items
+from careops.operators import billing, quality
+from careops.operators.billing import allocate_line_items, match_bills
+from careops.operators.clinical import conform_procedures
 from careops.operators.keys import first_per_key, positions_in_group
 
 
@@ -47,6 +48,30 @@ def test_charge_lines_are_written_out_after_the_last_shuffle(spark):
     assert exchange and "Facility fee" in after
 
 
+def test_bills_and_visits_are_dealt_by_patient_once(spark, monkeypatch):
+    visits = spark.range(200).selectExpr(
+        "id AS AppointmentID", "id % 20 AS PatientID", "date_add(date'2025-01-01', int(id % 7)) AS AppointmentDate", "'09:00' AS AppointmentTime",
+        "1L AS FacilityID", "if(id % 5 = 0, 'No Show', 'Completed') AS AppointmentStatus", "0 AS _part", "id AS _ord",
+    )
+    backfills = spark.sql("SELECT 900L AS AppointmentID, 30L AS PatientID, date'2025-02-01' AS AppointmentDate, 2L AS FacilityID")
+    bills = spark.range(300).selectExpr("id AS src_ord", "concat(' B', id) AS invoice_id", "id % 32 AS patient_id", "'Review' AS items", "id AS amount")
+    coverage = spark.range(31).selectExpr("id AS PatientID", "id % 3 AS InsuranceID", "true AS IsPrimary")
+    matched = match_bills(bills, visits, backfills, coverage)
+    assert set(re.findall(r"hashpartitioning\(([^)]*), \d+\)", re.sub(r"#\d+L?", "", _plan(matched)))) == {"PatientID"}
+    monkeypatch.setattr(billing, "CROWDED", 19)  # some patients are now matched by the positions of their visits
+    in_parts = match_bills(bills, visits, backfills, coverage)
+    assert "Union" in _plan(in_parts) and sorted(map(str, matched.collect())) == sorted(map(str, in_parts.collect()))
+    chosen = {r["PatientID"]: r["AppointmentID"] for r in matched.collect()}
+    assert len(chosen) == 32 and chosen[30] == 900 and chosen[31] is None and chosen[0] is None and chosen[7] % 20 == 7
+
+
+def test_names_of_procedures_are_shuffled_only_to_number_them(spark):
+    feed = spark.range(100).selectExpr("id AS src_ord", "id AS procedure_id", "'Review' AS procedure_name", "nullif(id, 7) AS appointment_id")
+    kept = conform_procedures(feed, spark.range(90).selectExpr("id AS AppointmentID"))
+    assert kept.count() == 89
+    assert not re.search(r"hashpartitioning\(appointment_id", _plan(kept))
+
+
 def test_longer_feeds_are_compared_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(quality, "ROWS_IN_TASK", 100)
     patients = spark.range(1000).selectExpr("id AS src_ord", "id % 990 AS patient_id")
