@@ -1,3 +1,4 @@
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ def test_incremental_equals_full_build(spark, data_root, scratch_dir):
     wh = ingest(spark, root, halves, catalogs)  # a re-run after a stop: batch 0 is not landed again
     got = {r["table_name"]: r["row_count"] for r in table_counts(wh.tables).collect()}
     assert got == full
+    assert glob.glob(f"{root}/stages/*/patients") and not glob.glob(f"{root}/stages/*/coverage")  # finished tables are written once
 
 
 def test_export_round_trip(spark, scratch_dir):
