@@ -97,15 +97,14 @@ def default_ranks() -> str:
 def _with_column(df: DataFrame, source: str, name: str, kind: str, arrow: pa.DataType, ranks: dict[bytes, int], apply: Callable) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(shared.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                values = pa.array([apply(codec, value) for value in part.column(source).to_pylist()], arrow)
-                yield pa.RecordBatch.from_arrays([*part.columns, values], [*part.schema.names, name])
+        for whole in columns:
+            for start in range(0, len(whole), 256):
+                yield pa.array([apply(codec, value) for value in whole.slice(start, 256).to_pylist()], arrow)
 
-    return df.mapInArrow(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), f"`{name}` {kind}"]))
+    # Only this column goes to Python, not the row around it. Nondeterministic: what uses the result twice must not compute it twice.
+    return df.withColumn(name, F.arrow_udf(run, kind).asNondeterministic()(F.col(source)))
 
 
 def encode(df: DataFrame, text: str = "text", ids: str = "token_ids", ranks_path: str | None = None) -> DataFrame:

@@ -214,16 +214,15 @@ def predict(df: DataFrame, network: ByteNetwork | None, text: str = "text", told
     df = df.drop(*told)
     if network is None:
         return df.withColumns(dict(zip(told, (F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)))))
-    judged, names = "judged_text", [f.name for f in df.schema]
-    while judged in names:
+    judged = "judged_text"
+    while judged in df.columns:
         judged += "_"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables, languages = network.pair_tables(), np.array(network.languages, object)
-        for whole in batches:
-            for first in range(0, whole.num_rows, 512):
-                batch = whole.slice(first, 512)
-                texts = batch.column(judged).cast(pa.large_binary())
+        for whole in columns:
+            for first in range(0, len(whole), 512):
+                texts = whole.slice(first, 512).cast(pa.large_binary())
                 valid = np.asarray(texts.is_valid())
                 ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
                 data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -236,18 +235,19 @@ def predict(df: DataFrame, network: ByteNetwork | None, text: str = "text", told
                 best = share.argmax(axis=1)
                 familiar = np.ones(len(texts))
                 familiar[worded] = [_familiar(data[ends[i] : ends[i + 1]], network.known[best[i]]) for i in worded]
-                yield pa.RecordBatch.from_arrays(
+                yield pa.StructArray.from_arrays(
                     [
-                        *(batch.column(name) for name in names),
                         pa.array(np.where(valid, languages[best], UNDETERMINED), pa.string()),
                         pa.array(np.where(valid, np.clip(share.max(axis=1), 0, 1), 0.0), pa.float64()),
                         pa.array(np.where(valid, familiar, 0.0), pa.float64()),
                     ],
-                    [*names, *told],
+                    ["language", "score", "familiar"],
                 )
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), *(f"`{name}` {kind}" for name, kind in zip(told, ("string", "double", "double")))])
-    return df.withColumn(judged, F.when(F.col(text).rlike(r"\p{L}"), F.lower(text))).mapInArrow(run, schema)
+    # Only the text goes to Python, not the row around it. Nondeterministic: a filter on the result must not judge the text a second time.
+    judge = F.arrow_udf(run, "language string, score double, familiar double").asNondeterministic()
+    found = df.withColumn(judged, judge(F.when(F.col(text).rlike(r"\p{L}"), F.lower(text))))
+    return found.withColumns({name: found[judged][part] for name, part in zip(told, ("language", "score", "familiar"))}).drop(judged)
 
 
 def held_out() -> Column:

@@ -51,3 +51,10 @@ def test_digests(spark, tmp_path, reference):
     assert rows[1].decoded_sha256 == hashlib.sha256(b"one text").hexdigest()
     assert (rows[2].n_tokens, rows[2].ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
     assert spark.range(1).select(bpe.token_digest(F.array(F.lit(3), F.lit(4)))).first()[0] == hashlib.sha256(b"3,4").hexdigest()
+
+
+def test_other_columns_stay_out_of_python(spark):
+    """An interval has no Arrow form here, so the row passes only if nothing but the text is handed over."""
+    df = spark.sql("select 'some text' as text, make_interval(1, 2) as pause")
+    row = bpe.decode(bpe.encode(df)).select("decoded", F.col("pause").cast("string")).first()
+    assert (row.decoded, row.pause) == (b"some text", "1 years 2 months")

@@ -33,3 +33,12 @@ def test_copies_count_once(spark, monkeypatch):
     rows = [("en", f"the house number {i}") for i in range(100)] + [("en", "the same notice")] * 3000 + [("de", f"haus {i}") for i in range(3)] * 1000
     language.fit(spark.createDataFrame(rows, "lang string, text string"), texts=40)
     assert len(drawn) == len(set(drawn)) == 23 and {text for name, text in drawn if name == "de"} == {"haus 0", "haus 1", "haus 2"}
+
+
+def test_a_filter_judges_only_the_text_and_only_once(spark):
+    """An interval has no Arrow form here, so the row passes only if nothing but the text is handed over."""
+    network = language.train(["the house and the garden", "das haus und der garten"] * 20, ["en", "de"] * 20)
+    df = spark.sql("select 'the house and the garden' as text, make_interval(1, 2) as pause")
+    judged = language.predict(df, network).where("lang_pred = 'en' and score > 0.5").select("lang_pred", F.col("pause").cast("string"))
+    assert [tuple(row) for row in judged.collect()] == [("en", "1 years 2 months")]
+    assert judged._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
